@@ -119,3 +119,15 @@ FROM prompts p LEFT JOIN g USING (request_id) LEFT JOIN s USING (request_id)"""
 ORPHAN_GENERATIONS_SQL = """SELECT request_id, count(*)::BIGINT AS n_rows, count_if(status = 'ok')::BIGINT AS n_ok,
        max(finished_at) AS last_finished_at
 FROM generations WHERE request_id NOT IN (SELECT request_id FROM prompts) GROUP BY request_id"""
+
+DECODE_GENERATIONS_SQL = """WITH f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+             ORDER BY attempt DESC, finished_at DESC, output_ids DESC) AS rn FROM generations
+           WHERE status = 'ok' AND output_ids IS NOT NULL AND request_id IN (SELECT request_id FROM prompts)) WHERE rn = 1),
+n AS (SELECT request_id, attempt, model_tag, output_ids[prompt_len + 1:] AS new_ids FROM f),
+e AS (SELECT request_id, unnest(new_ids) AS id, unnest(range(len(new_ids))) AS pos FROM n WHERE len(new_ids) > 0),
+g AS (SELECT e.request_id, CASE WHEN bool_or(v.token_id IS NULL) THEN NULL
+             ELSE coalesce(string_agg(CASE WHEN NOT v.is_special THEN v.piece END, '' ORDER BY e.pos), '') END AS answer
+      FROM e LEFT JOIN vocab v ON v.token_id = e.id GROUP BY e.request_id)
+SELECT n.request_id, n.attempt, n.model_tag, len(n.new_ids)::INT AS n_new_tokens,
+       CASE WHEN len(n.new_ids) = 0 THEN '' ELSE g.answer END AS answer
+FROM n LEFT JOIN g USING (request_id)"""

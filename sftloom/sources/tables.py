@@ -19,7 +19,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
     The file source needs a folder, so the folder is watched with a file-name filter.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

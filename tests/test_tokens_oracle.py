@@ -21,6 +21,7 @@ CASES = [
     (inf.generation_length_stats, inf.GENERATION_LENGTH_SQL),
     (inf.request_outcomes, inf.REQUEST_OUTCOMES_SQL),
     (inf.orphan_generations, inf.ORPHAN_GENERATIONS_SQL),
+    (inf.decode_generations, inf.DECODE_GENERATIONS_SQL),
 ]
 
 
