@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sftloom.operators import records as ops
 from sftloom.operators.latest import current_records, records_as_of
+from sftloom.sources.current_table import merge_loads, read_current
 from sftloom.sources.json_files import read_json_array
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
@@ -70,6 +71,16 @@ def records_as_of_job(spark: SparkSession, tables_dir: str, cutoff: str = "2026-
     return records_as_of(_qa(spark, tables_dir), cutoff)
 
 
+def refresh_current_records(spark: SparkSession, tables_dir: str, target: str | None = None,
+                            load_id: str = "full") -> DataFrame:
+    """Merges the record table as one load into a persistent current-records table and returns that table."""
+    target = target or f"{job_dir(spark, 'refresh_current_records')}/current_records"
+    merge_loads(spark, _qa(spark, tables_dir), target, load_id)
+    cols = ["record_id", "src_file", "pos", "ingested_at", "question", "response", "reasoning", "record_keys",
+            "record_json", "n_loads", "first_ingested_at"]
+    return read_current(spark, target).select(*cols)
+
+
 def ingest_source_files(spark: SparkSession, paths) -> DataFrame:
     """One row per element of JSON-array source files, with a fixed schema; malformed files fail."""
     return read_json_array(spark, paths)
@@ -149,3 +160,9 @@ SELECT record_id, key,
        CASE WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number' WHEN jt = 'BOOLEAN' THEN 'boolean'
             WHEN jt = 'ARRAY' THEN 'array' ELSE 'object' END AS json_type
 FROM t WHERE jt IS NOT NULL AND jt NOT IN ('VARCHAR', 'NULL')"""
+
+REFRESH_CURRENT_RECORDS_SQL = """SELECT record_id, src_file, pos, ingested_at, question, response, reasoning, record_keys, record_json,
+       n_loads::BIGINT AS n_loads, first_ingested_at FROM (
+  SELECT *, count(*) OVER (PARTITION BY record_id) AS n_loads, min(ingested_at) OVER (PARTITION BY record_id) AS first_ingested_at,
+         row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC, record_json DESC) AS rn
+  FROM qa_records) WHERE rn = 1"""

@@ -25,7 +25,7 @@ def read_json_array(spark: SparkSession, paths, schema: StructType = QA_SOURCE_S
     or an element that is not an object raises an error.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = (spark.read.option("wholetext", True).text(paths)
+    files = (spark.read.text(paths, wholetext=True)
              .select(F.col("_metadata.file_name").alias("src_file"), F.col("value")))
     elements = files.select(
         "src_file",
