@@ -28,12 +28,14 @@ def _variant_path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def json_type(json_text, key: str) -> Column:
+def json_type(json_text, key: str, parsed: bool = False) -> Column:
     """JSON type of the value under ``key``: 'string', 'number', 'boolean', 'array', 'object' or 'null'.
 
-    Null when the key is absent or the text is not a JSON object.
+    Null when the key is absent or the text is not a JSON object. With
+    ``parsed`` the input is already a variant, so several keys share one parse.
     """
-    value = F.try_variant_get(F.try_parse_json(_c(json_text)), _variant_path(key), "variant")
+    doc = _c(json_text) if parsed else F.try_parse_json(_c(json_text))
+    value = F.try_variant_get(doc, _variant_path(key), "variant")
     kind = F.upper(F.schema_of_variant(value))
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(kind == "VOID", F.lit("null"))

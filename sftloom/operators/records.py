@@ -107,8 +107,9 @@ def record_field_profile(df: DataFrame, columns: Sequence[str] = ("question", "r
 def nonstring_values(df: DataFrame, keys: Sequence[str] = ("Question", "Response", "Reasoning"),
                      json_col: str = "record_json") -> DataFrame:
     """Rows ``record_id, key, json_type`` for values that are present but neither a JSON string nor null."""
-    typed = F.array(*[F.struct(F.lit(k).alias("key"), json_type(json_col, k).alias("json_type")) for k in keys])
-    return (df.select("record_id", F.inline(typed))
+    parsed = df.select("record_id", F.try_parse_json(json_col).alias("_v"))
+    typed = F.array(*[F.struct(F.lit(k).alias("key"), json_type(F.col("_v"), k, parsed=True).alias("json_type")) for k in keys])
+    return (parsed.select("record_id", F.inline(typed))
               .where(F.col("json_type").isin("number", "boolean", "array", "object")))
 
 

@@ -64,30 +64,32 @@ def current_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     template: Callable[[Column, Column], Column] = format_inst, test_size: float = 0.1,
                     seed=42, job: str = "prepare_sft_dataset") -> dict:
-    """The preparation job: current records, key warning, split, filter, template and the two datasets.
+    """The preparation job: current records, split, key warning, counts, filter, template and the two datasets.
 
-    Current records are written once and reused by every later step, which cuts
-    the lineage and keeps the split from being recomputed. Outputs under ``out_dir``:
-    ``current/``, ``prepared/``, ``train.jsonl/``, ``eval.jsonl/``, ``split_counts/``.
-    Rerunning into the same folder replaces partial output and yields the same rows.
+    The split of the current records is written once as a table (cutting the
+    lineage) and every later step reads it: the key warning, the split counts,
+    the examples and both JSON Lines datasets. Outputs under ``out_dir``:
+    ``split/``, ``split_counts/``, ``train.jsonl/``, ``eval.jsonl/``. Rerunning
+    into the same folder replaces partial output and yields the same rows.
     """
     out_dir = out_dir or job_dir(spark, job)
-    current_records(read_table(spark, tables_dir, "qa_records")).write.mode("overwrite").parquet(f"{out_dir}/current")
-    current = spark.read.parquet(f"{out_dir}/current")
-    warn_missing_keys(current)
-    split = train_eval_split(current, ["record_id"], test_size, seed)
-    split.select("record_id", "split", "question", "response").write.mode("overwrite").parquet(f"{out_dir}/split")
+    current = current_records(read_table(spark, tables_dir, "qa_records"))
+    split = train_eval_split(current, ["record_id"], test_size, seed, check=False)
+    (split.select("record_id", "split", "shuffle_rank", "question", "response", "record_keys")
+          .write.mode("overwrite").parquet(f"{out_dir}/split"))
     split = spark.read.parquet(f"{out_dir}/split")
-    counts = split_counts(split)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/split_counts")
-    for row in spark.read.parquet(f"{out_dir}/split_counts").collect():
+    counts = split_counts(split).collect()
+    by_split = {r["split"]: r for r in counts}
+    if by_split["train"]["n_raw"] == 0:
+        raise ValueError(f"train split would be empty: {by_split['eval']['n_raw']} records with test_size={test_size}")
+    for row in counts:
         log.info("split %s: %d raw, %d kept, %d dropped", row["split"], row["n_raw"], row["n_kept"], row["n_dropped"])
+    counts_df = spark.createDataFrame(counts, "split string, n_raw bigint, n_kept bigint, n_dropped bigint")
+    counts_df.write.mode("overwrite").parquet(f"{out_dir}/split_counts")
+    warn_missing_keys(split)
     prepared = drop_incomplete(split).select("record_id", "split", template(F.col("question"), F.col("response")).alias("text"))
-    prepared.write.mode("overwrite").parquet(f"{out_dir}/prepared")
-    prepared = spark.read.parquet(f"{out_dir}/prepared")
     paths = write_jsonl_splits(prepared, out_dir)
-    return {"out_dir": out_dir, "prepared": prepared, "paths": paths,
-            "split_counts": spark.read.parquet(f"{out_dir}/split_counts")}
+    return {"out_dir": out_dir, "prepared": prepared, "paths": paths, "split_counts": counts_df}
 
 
 def prepare_sft_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
