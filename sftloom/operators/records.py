@@ -129,13 +129,24 @@ def source_file_quality(current: DataFrame) -> DataFrame:
         F.count_if(F.col("n_loads") > 1).alias("n_reloaded"))
 
 
+def _digest(df: DataFrame, c: str):
+    """SHA-256 of a field (arrays through their JSON text); equal exactly when the values are equal, null for null."""
+    col = F.col(c)
+    is_array = df.schema[c].dataType.typeName() == "array"
+    return F.sha2(F.to_json(col) if is_array else col.cast("string"), 256)
+
+
 def reload_changes(qa: DataFrame, fields: Sequence[str] = ("question", "response", "reasoning", "record_keys")) -> DataFrame:
     """Change feed of reloads: per consecutive pair of distinct loads of a record, the fields that changed.
 
     Loads are ordered by ``ingested_at`` then ``record_json``; nulls equal only
-    nulls. The window is per ``record_id``, whose loads are few.
+    nulls. Fields are compared through SHA-256 digests, so the shuffle carries
+    digests instead of the long texts. The window is per ``record_id``, whose
+    loads are few.
     """
-    distinct = qa.dropDuplicates()
+    digests = qa.select("record_id", "ingested_at", "record_json", "src_file", "pos",
+                        *[_digest(qa, f).alias(f) for f in fields])
+    distinct = digests.dropDuplicates()
     w = Window.partitionBy("record_id").orderBy("ingested_at", "record_json")
     prev = distinct.select("record_id", "ingested_at",
                            F.lag("ingested_at").over(w).alias("prev_ingested_at"),
@@ -154,7 +165,7 @@ def repeated_questions(current: DataFrame) -> DataFrame:
     return (current.where(F.col("question").isNotNull())
                    .groupBy("question")
                    .agg(F.count(F.lit(1)).alias("n_records"),
-                        F.count_distinct("response").alias("n_distinct_responses"),
+                        F.count_distinct(F.sha2("response", 256)).alias("n_distinct_responses"),
                         F.min("record_id").alias("min_record_id"))
                    .where(F.col("n_records") >= 2))
 
