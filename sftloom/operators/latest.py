@@ -35,12 +35,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest], *extra_names)
 
 
-def current_records(qa: DataFrame, with_load_stats: bool = False) -> DataFrame:
+def current_records(qa: DataFrame, with_load_stats: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Per ``record_id`` the row with the latest ``ingested_at``; ties go to the greatest ``record_json``.
 
     With ``with_load_stats`` adds ``n_loads`` (rows of the id, repeats included)
-    and ``first_ingested_at``.
+    and ``first_ingested_at``. ``columns`` limits the carried payload to what
+    the caller needs: Spark cannot prune fields through the aggregate, so long
+    texts a job never reads would otherwise be shuffled.
     """
+    if columns is not None:
+        keep = ["record_id", "ingested_at", "record_json"] + [c for c in columns if c not in ("record_id", "ingested_at", "record_json")]
+        qa = qa.select(*keep)
     extra = [F.count(F.lit(1)).alias("n_loads"), F.min("ingested_at").alias("first_ingested_at")] if with_load_stats else []
     return latest_per_key(qa, ["record_id"], ["ingested_at", "record_json"], extra)
 

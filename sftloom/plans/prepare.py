@@ -57,8 +57,8 @@ def warn_missing_keys(records: DataFrame, required: Sequence[str] = REQUIRED_KEY
     return report
 
 
-def current_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_records(read_table(spark, tables_dir, "qa_records"))
+def current_qa(spark: SparkSession, tables_dir: str, columns=("question", "response")) -> DataFrame:
+    return current_records(read_table(spark, tables_dir, "qa_records"), columns=columns)
 
 
 def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -73,7 +73,7 @@ def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None =
     into the same folder replaces partial output and yields the same rows.
     """
     out_dir = out_dir or job_dir(spark, job)
-    current = current_records(read_table(spark, tables_dir, "qa_records"))
+    current = current_records(read_table(spark, tables_dir, "qa_records"), columns=["question", "response", "record_keys"])
     split = train_eval_split(current, ["record_id"], test_size, seed, check=False)
     (split.select("record_id", "split", "shuffle_rank", "question", "response", "record_keys")
           .write.mode("overwrite").parquet(f"{out_dir}/split"))

@@ -20,12 +20,13 @@ def _qa(spark, tables_dir):
 def select_qa_by_keys(spark: SparkSession, tables_dir: str, question_key: str = "Question",
                       answer_key: str = "Response") -> DataFrame:
     """The values under the given exact keys of each current record, read from its JSON text."""
-    return ops.select_qa(current_records(_qa(spark, tables_dir)), question_key, answer_key)
+    return ops.select_qa(current_records(_qa(spark, tables_dir), columns=[]), question_key, answer_key)
 
 
 def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Current records the completeness filter drops, with the reason; also written to a quarantine table."""
-    rejected = ops.rejected_records(current_records(_qa(spark, tables_dir)))
+    rejected = ops.rejected_records(current_records(
+        _qa(spark, tables_dir), columns=["src_file", "pos", "record_keys", "question", "response"]))
     path = quarantine_dir or f"{job_dir(spark, 'rejected_records')}/quarantine"
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -33,7 +34,7 @@ def rejected_records(spark: SparkSession, tables_dir: str, quarantine_dir: str |
 
 def check_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key presence over the current records, with the required keys always reported."""
-    return ops.check_record_keys(current_records(_qa(spark, tables_dir)))
+    return ops.check_record_keys(current_records(_qa(spark, tables_dir), columns=["record_keys"]))
 
 
 def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,12 +44,13 @@ def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonstring_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records whose question, response or reasoning holds a non-string JSON value."""
-    return ops.nonstring_values(current_records(_qa(spark, tables_dir)))
+    return ops.nonstring_values(current_records(_qa(spark, tables_dir), columns=[]))
 
 
 def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: current, complete, rejected, empty and reloaded element counts."""
-    return ops.source_file_quality(current_records(_qa(spark, tables_dir), with_load_stats=True))
+    return ops.source_file_quality(current_records(
+        _qa(spark, tables_dir), with_load_stats=True, columns=["src_file", "question", "response", "record_keys"]))
 
 
 def reload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +60,12 @@ def reload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions held by more than one current record."""
-    return ops.repeated_questions(current_records(_qa(spark, tables_dir)))
+    return ops.repeated_questions(current_records(_qa(spark, tables_dir), columns=["question", "response"]))
 
 
 def approx_distinct_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct question counts per source file."""
-    return ops.approx_distinct_questions(current_records(_qa(spark, tables_dir)))
+    return ops.approx_distinct_questions(current_records(_qa(spark, tables_dir), columns=["src_file", "question"]))
 
 
 def records_as_of_job(spark: SparkSession, tables_dir: str, cutoff: str = "2026-04-01T00:00:00Z") -> DataFrame:

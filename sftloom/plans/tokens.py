@@ -120,7 +120,7 @@ def tokenize_prepared_text(spark: SparkSession, tables_dir: str, tokenizer: Toke
                            add_eos: bool = True) -> DataFrame:
     """The prepared training examples encoded with the model's tokenizer, end-of-sequence appended."""
     spec = tokenizer or default_tokenizer_spec()
-    prepared = prepare_examples(current_records(read_table(spark, tables_dir, "qa_records")))
+    prepared = prepare_examples(current_records(read_table(spark, tables_dir, "qa_records"), columns=["question", "response"]))
     return tokenize(prepared, "text", spec, add_eos).select("record_id", "split", "input_ids", "n_tokens")
 
 
