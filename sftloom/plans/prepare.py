@@ -146,6 +146,21 @@ def split_leakage_check(spark: SparkSession, tables_dir: str, test_size: float =
     return per_q.where((F.col("n_train") > 0) & (F.col("n_eval") > 0))
 
 
+def duplicate_training_examples(spark: SparkSession, tables_dir: str, test_size: float = 0.1, seed=42) -> DataFrame:
+    """Example texts that the prepared dataset holds more than once, with their counts per split.
+
+    The preparation keeps equal texts under other ids; this report shows how
+    often each repeated example would be trained on or evaluated.
+    """
+    current = current_qa(spark, tables_dir)
+    kept = drop_incomplete(train_eval_split(current, ["record_id"], test_size, seed))
+    examples = kept.select("record_id", "split", format_inst(F.col("question"), F.col("response")).alias("text"))
+    per_text = examples.groupBy("text").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(F.col("split") == "eval").alias("n_eval"), F.min("record_id").alias("min_record_id"))
+    return per_text.where(F.col("n_records") > 1)
+
+
 # Reference SQL (DuckDB) for the queries above, over the raw record table.
 PREPARED_EXAMPLES_SQL = "WITH " + SPLIT_CTE + """
 SELECT record_id, split, '<s>[INST] ' || question || ' [/INST] ' || response || ' </s>' AS text
@@ -173,3 +188,9 @@ SPLIT_LEAKAGE_SQL = "WITH " + SPLIT_CTE + """
 SELECT question, count_if(split = 'train')::BIGINT AS n_train, count_if(split = 'eval')::BIGINT AS n_eval
 FROM split WHERE question IS NOT NULL AND response IS NOT NULL
 GROUP BY question HAVING count_if(split = 'train') > 0 AND count_if(split = 'eval') > 0"""
+
+DUPLICATE_EXAMPLES_SQL = "WITH " + SPLIT_CTE + """
+SELECT '<s>[INST] ' || question || ' [/INST] ' || response || ' </s>' AS text, count(*)::BIGINT AS n_records,
+       count_if(split = 'train')::BIGINT AS n_train, count_if(split = 'eval')::BIGINT AS n_eval, min(record_id) AS min_record_id
+FROM split WHERE question IS NOT NULL AND response IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1"""

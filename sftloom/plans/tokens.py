@@ -124,6 +124,22 @@ def tokenize_prepared_text(spark: SparkSession, tables_dir: str, tokenizer: Toke
     return tokenize(prepared, "text", spec, add_eos).select("record_id", "split", "input_ids", "n_tokens")
 
 
+def prepared_length_profile(spark: SparkSession, tables_dir: str, tokenizer: TokenizerSpec | None = None,
+                            limits=(512, 1024, 2048)) -> DataFrame:
+    """Token lengths of the prepared examples per split, and how many each sequence-length limit would cut.
+
+    Shows what a training length limit (512 in the launcher, 2048 by default)
+    costs before a run starts; lengths include the appended end-of-sequence id.
+    """
+    encoded = tokenize_prepared_text(spark, tables_dir, tokenizer, add_eos=True)
+    n = F.col("n_tokens")
+    return encoded.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_examples"), F.sum(n).cast("long").alias("total_tokens"),
+        F.max(n).alias("max_tokens"), F.avg(n).alias("mean_tokens"),
+        *[F.count_if(n > lim).alias(f"n_over_{lim}") for lim in limits],
+        *[F.sum(F.greatest(n - lim, F.lit(0))).cast("long").alias(f"tokens_cut_at_{lim}") for lim in limits])
+
+
 # Reference SQL (DuckDB) for the queries above.
 TRUNCATE_SQL = """SELECT seq_id, input_ids[1:512] AS input_ids, len(input_ids[1:512])::INT AS n_tokens,
        CASE WHEN input_ids IS NOT NULL THEN len(input_ids) > 512 END AS was_truncated FROM token_seqs"""

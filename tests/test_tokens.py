@@ -188,3 +188,26 @@ def test_batch_generate_answers_query(spark, sf001):
             assert r.answer is None
         elif not r.was_truncated and r.n_new_tokens <= r.max_new_tokens - 1:
             assert r.answer == "<s>[INST] " + questions[r.request_id] + " [/INST]"
+
+
+def test_prepared_length_profile_matches_the_tokenizer(spark, sf001):
+    from tokenizers import Tokenizer
+
+    spec = default_tokenizer_spec()
+    tok = Tokenizer.from_file(spec.path)
+    texts = {}
+    for r in tk.tokenize_prepared_text(spark, sf001).select("split", "record_id").collect():
+        texts[r.record_id] = r.split
+    from sftloom.plans import prepare
+
+    prepared = {r.record_id: r.text for r in prepare.prepare_examples(prepare.current_qa(spark, sf001)).collect()}
+    want = {}
+    for rid, split in texts.items():
+        n = len(tok.encode(prepared[rid], add_special_tokens=False).ids) + 1
+        w = want.setdefault(split, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += n
+        w[2] = max(w[2], n)
+        w[3] += n > 512
+    got = {r.split: [r.n_examples, r.total_tokens, r.max_tokens, r.n_over_512] for r in tk.prepared_length_profile(spark, sf001).collect()}
+    assert got == want
