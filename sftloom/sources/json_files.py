@@ -17,12 +17,14 @@ QA_SOURCE_SCHEMA = StructType([StructField("Question", StringType()), StructFiel
                                StructField("Reasoning", StringType())])
 
 
-def read_json_array(spark: SparkSession, paths, schema: StructType = QA_SOURCE_SCHEMA) -> DataFrame:
+def read_json_array(spark: SparkSession, paths, schema: StructType = QA_SOURCE_SCHEMA, raw: bool = False) -> DataFrame:
     """One row per element of JSON-array files: ``src_file, idx, <schema fields>``.
 
     Fields are read by exact-case key; absent keys and JSON nulls give null, and
-    non-string values arrive as their JSON text. A missing file, a truncated array
-    or an element that is not an object raises an error.
+    non-string values arrive as their JSON text. With ``raw`` the rows are
+    ``src_file, idx, json`` with each element's JSON text, for checks of key
+    presence. A missing file, a truncated array or an element that is not an
+    object raises an error.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = (spark.read.text(paths, wholetext=True)
@@ -35,6 +37,8 @@ def read_json_array(spark: SparkSession, paths, schema: StructType = QA_SOURCE_S
         F.when(F.ltrim(F.col("element")).startswith("{"), F.col("element"))
          .otherwise(F.raise_error(F.concat(F.lit("JSON array element is not an object in "), F.col("src_file"),
                                            F.lit(" at index "), F.col("idx").cast("string")))))
+    if raw:
+        return checked.select("src_file", F.col("idx").cast("long").alias("idx"), F.col("element").alias("json"))
     parsed = checked.select("src_file", F.col("idx").cast("long").alias("idx"),
                             F.from_json("element", schema, {"mode": "FAILFAST"}).alias("r"))
     return parsed.select("src_file", "idx", *[F.col(f"r.`{f.name}`").alias(f.name.lower()) for f in schema.fields])
@@ -62,18 +66,22 @@ def read_jsonl_splits(spark: SparkSession, paths: Mapping[str, str], schema=None
 
 
 def write_jsonl_splits(df: DataFrame, out_uri: str, names: Mapping[str, str] | None = None,
-                       text_col: str = "text", mode: str = "overwrite") -> dict[str, str]:
+                       text_col: str = "text", mode: str = "overwrite", order_by=None) -> dict[str, str]:
     """Writes one ``{"text": ...}`` object per line, one dataset folder per split, an empty split included.
 
     Each split is written separately because a partitioned write makes no folder
     for an empty split. With ``mode="overwrite"`` a rerun replaces partial output.
+    ``order_by`` fixes the line order across the part files (a distributed sort).
     Returns ``{split: path}``.
     """
     names = dict(names or {"train": "train.jsonl", "eval": "eval.jsonl"})
     paths = {}
     for split, name in names.items():
         path = f"{out_uri.rstrip('/')}/{name}"
-        df.where(F.col("split") == split).select(text_col).write.mode(mode).json(path)
+        part = df.where(F.col("split") == split)
+        if order_by:
+            part = part.orderBy(*([order_by] if isinstance(order_by, str) else order_by))
+        part.select(text_col).write.mode(mode).json(path)
         paths[split] = path
     return paths
 
