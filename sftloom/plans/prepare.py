@@ -194,3 +194,9 @@ SELECT '<s>[INST] ' || question || ' [/INST] ' || response || ' </s>' AS text, c
        count_if(split = 'train')::BIGINT AS n_train, count_if(split = 'eval')::BIGINT AS n_eval, min(record_id) AS min_record_id
 FROM split WHERE question IS NOT NULL AND response IS NOT NULL
 GROUP BY 1 HAVING count(*) > 1"""
+
+LOAD_TRAINING_SPLITS_SQL = "WITH " + SPLIT_CTE + """
+SELECT s.split, 'text' AS "column", 'string' AS data_type, count(x.record_id)::BIGINT AS n_rows, 0::BIGINT AS n_null
+FROM (VALUES ('train'), ('eval')) s(split)
+LEFT JOIN (SELECT * FROM split WHERE question IS NOT NULL AND response IS NOT NULL) x ON x.split = s.split
+GROUP BY s.split"""

@@ -12,6 +12,7 @@ CASES = [
     (prepare.split_counts_job, prepare.SPLIT_COUNTS_SQL),
     (prepare.eval_prompt_set, prepare.EVAL_PROMPT_SET_SQL),
     (prepare.split_leakage_check, prepare.SPLIT_LEAKAGE_SQL),
+    (prepare.load_training_splits, prepare.LOAD_TRAINING_SPLITS_SQL),
     (prepare.duplicate_training_examples, prepare.DUPLICATE_EXAMPLES_SQL),
     (records.select_qa_by_keys, records.SELECT_QA_DEFAULT_KEYS_SQL),
     (records.rejected_records, records.REJECTED_RECORDS_SQL),

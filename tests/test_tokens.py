@@ -211,3 +211,60 @@ def test_prepared_length_profile_matches_the_tokenizer(spark, sf001):
         w[3] += n > 512
     got = {r.split: [r.n_examples, r.total_tokens, r.max_tokens, r.n_over_512] for r in tk.prepared_length_profile(spark, sf001).collect()}
     assert got == want
+
+
+def test_latency_quantiles_are_real_latencies_near_their_rank(spark, sf001):
+    con = duckdb.connect()
+    rows = con.execute(f"""WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+            ORDER BY attempt DESC, finished_at DESC, output_ids DESC) rn FROM '{sf001}/generations.parquet'
+            WHERE status = 'ok' AND output_ids IS NOT NULL
+              AND request_id IN (SELECT request_id FROM '{sf001}/prompts.parquet')) WHERE rn = 1)
+        SELECT f.model_tag, (epoch_us(f.finished_at) - epoch_us(p.submitted_at)) / 1e6
+        FROM f JOIN '{sf001}/prompts.parquet' p USING (request_id)""").fetchall()
+    by_tag = {}
+    for tag, lat in rows:
+        by_tag.setdefault(tag, []).append(lat)
+    got = inf.inference_latency_quantiles(spark, sf001).collect()
+    assert {r.model_tag for r in got} == set(by_tag)
+    for r in got:
+        lats = sorted(by_tag[r.model_tag])
+        n = len(lats)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(lats) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_prompt_truncation_counts_match_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    from sftloom.operators.inference import prompt_token_counts
+
+    spec = default_tokenizer_spec()
+    tok = Tokenizer.from_file(spec.path)
+    # Made-up prompts for the test: short, empty, long and one with markers inside.
+    prompts = ["<s>[INST] hi [/INST]", "<s>[INST]  [/INST]", "<s>[INST] " + "word " * 40 + "[/INST]",
+               "<s>[INST] a [/INST] b [/INST]"]
+    df = spark.createDataFrame(list(enumerate(prompts)), "request_id long, prompt string")
+    got = {r.request_id: (r.n_prompt_tokens, r.n_cut_tokens) for r in prompt_token_counts(df, spec, 12).collect()}
+    for i, p in enumerate(prompts):
+        n = len(tok.encode(p, add_special_tokens=False).ids)
+        assert got[i] == (n, max(n - 12, 0))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_prompt_truncation_check_matches_a_brute_force(spark, data_root, which):
+    from tokenizers import Tokenizer
+
+    tables = f"{data_root}/{which}"
+    tok = Tokenizer.from_file(default_tokenizer_spec().path)
+    want = {}
+    for r in pq.read_table(f"{tables}/prompts.parquet").to_pylist():
+        if r["question"] is not None:
+            n = len(tok.encode("<s>[INST] " + r["question"] + " [/INST]", add_special_tokens=False).ids)
+            if n > 1024:
+                want[r["request_id"]] = (n, n - 1024)
+    got = {r.request_id: (r.n_prompt_tokens, r.n_cut_tokens) for r in inf.prompt_truncation_check(spark, tables).collect()}
+    assert got == want
+    if which == "sf0.1":
+        assert want
