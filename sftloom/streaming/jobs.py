@@ -49,6 +49,8 @@ def record_intake(spark: SparkSession, records: DataFrame, out_dir: str, process
 MONITOR_SCHEMA = StructType([StructField("run_id", LongType()), StructField("last_step", LongType()),
                              StructField("last_loss", DoubleType()), StructField("last_eval_step", LongType()),
                              StructField("last_eval_loss", DoubleType()), StructField("overfit_alert", BooleanType())])
+# Partitions of the resolved log by run, so a micro-batch rereads only the runs it touched.
+RUN_BUCKETS = 64
 RESOLVED_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step", LongType()),
                               StructField("kind", StringType()), StructField("ts", TimestampType()),
                               StructField("loss", DoubleType()), StructField("eval_loss", DoubleType())])
@@ -78,12 +80,17 @@ def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str, processi
         F.max(F.struct(F.col("ts"), metric.alias("m"), F.col("loss"), F.col("eval_loss"))).alias("v"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "step", "kind", "v.ts", "v.loss", "v.eval_loss")
-        write_batch(rows, f"{out_dir}/resolved", batch_id)
-        touched = rows.select("run_id").distinct()
-        entries = read_latest(spark, f"{out_dir}/resolved", ["run_id", "step", "kind"], RESOLVED_SCHEMA)
-        summary = run_summaries(entries.join(touched, "run_id", "left_semi"))
+        rows = batch.select("run_id", "step", "kind", "v.ts", "v.loss", "v.eval_loss",
+                            F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("_rb")).persist()
+        write_batch(rows, f"{out_dir}/resolved", batch_id, partition_by=["_rb"])
+        touched = rows.select("run_id", "_rb").distinct()
+        # At most RUN_BUCKETS ids: only the partitions of touched runs are read back.
+        buckets = [r[0] for r in touched.select("_rb").distinct().collect()]
+        entries = read_latest(spark, f"{out_dir}/resolved", ["run_id", "step", "kind"], RESOLVED_SCHEMA,
+                              where=F.col("_rb").isin(buckets))
+        summary = run_summaries(entries.join(touched.select("run_id"), "run_id", "left_semi"))
         write_batch(summary, f"{out_dir}/summary", batch_id)
+        rows.unpersist()
 
     run_stream(resolved, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
     return read_latest(spark, f"{out_dir}/summary", ["run_id"], MONITOR_SCHEMA)
