@@ -1,41 +1,46 @@
-"""Values of exact-case keys inside a JSON object held as text."""
+"""Values of exact-case keys inside a JSON object held as text.
+
+Keys are parsed into a struct with exactly the requested field names, so key
+case and white space matter, only those fields are materialized, and a key
+repeated inside one object takes its last value.
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_object_map(json_text) -> Column:
-    """The object's keys mapped to their values as text: strings unescaped, other values as JSON text."""
-    return F.from_json(_c(json_text), "map<string,string>")
+def _unique(keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(keys))
 
 
-def json_value(json_text, key: str) -> Column:
-    """Value under exactly ``key`` (case and white space matter); null when absent or JSON null."""
-    return F.try_element_at(json_object_map(json_text), F.lit(key))
+def json_fields(json_text, keys: Sequence[str]) -> Column:
+    """A struct of the values under ``keys``: strings unescaped, other values as JSON text, null when absent."""
+    schema = StructType([StructField(k, StringType()) for k in _unique(keys)])
+    return F.from_json(_c(json_text), schema)
+
 
+def json_value(json_text, key: str) -> Column:
+    """Value under exactly ``key``; null when absent or JSON null."""
+    return json_fields(json_text, [key])[key]
 
-def _variant_path(key: str) -> str:
-    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", key):
-        return f"$.{key}"
-    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
+def json_variants(json_text, keys: Sequence[str]) -> Column:
+    """A struct of the values under ``keys`` as variants, keeping their JSON types."""
+    schema = StructType([StructField(k, VariantType()) for k in _unique(keys)])
+    return F.from_json(_c(json_text), schema)
 
-def json_type(json_text, key: str, parsed: bool = False) -> Column:
-    """JSON type of the value under ``key``: 'string', 'number', 'boolean', 'array', 'object' or 'null'.
 
-    Null when the key is absent or the text is not a JSON object. With
-    ``parsed`` the input is already a variant, so several keys share one parse.
-    """
-    doc = _c(json_text) if parsed else F.try_parse_json(_c(json_text))
-    value = F.try_variant_get(doc, _variant_path(key), "variant")
+def variant_json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'array', 'object' or 'null' for a variant; null for an absent value."""
     kind = F.upper(F.schema_of_variant(value))
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(kind == "VOID", F.lit("null"))
@@ -44,3 +49,8 @@ def json_type(json_text, key: str, parsed: bool = False) -> Column:
             .when(kind.startswith("ARRAY"), F.lit("array"))
             .when(kind.startswith("OBJECT"), F.lit("object"))
             .otherwise(F.lit("number")))
+
+
+def json_type(json_text, key: str) -> Column:
+    """JSON type of the value under ``key``; null when the key is absent."""
+    return variant_json_type(json_variants(json_text, [key])[key])

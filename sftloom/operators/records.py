@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sftloom.functions.json_values import json_type, json_value
+from sftloom.functions.json_values import json_fields, json_variants, variant_json_type
 
 BLANK_CHARS = " \t\n\r"
 _BLANK_RE = "^[ \\t\\n\\r]+$"
@@ -25,8 +25,8 @@ def select_qa(df: DataFrame, question_key: str = "Question", answer_key: str = "
     Values are read from the record's JSON text: strings unescaped and unchanged,
     numbers, booleans, lists and objects as JSON text, absent keys and JSON nulls as null.
     """
-    return df.select(*keep, json_value(json_col, question_key).alias("question"),
-                     json_value(json_col, answer_key).alias("answer"))
+    fields = json_fields(json_col, [question_key, answer_key])
+    return df.select(*keep, fields[question_key].alias("question"), fields[answer_key].alias("answer"))
 
 
 def is_complete(question: str = "question", answer: str = "response"):
@@ -107,8 +107,8 @@ def record_field_profile(df: DataFrame, columns: Sequence[str] = ("question", "r
 def nonstring_values(df: DataFrame, keys: Sequence[str] = ("Question", "Response", "Reasoning"),
                      json_col: str = "record_json") -> DataFrame:
     """Rows ``record_id, key, json_type`` for values that are present but neither a JSON string nor null."""
-    parsed = df.select("record_id", F.try_parse_json(json_col).alias("_v"))
-    typed = F.array(*[F.struct(F.lit(k).alias("key"), json_type(F.col("_v"), k, parsed=True).alias("json_type")) for k in keys])
+    parsed = df.select("record_id", json_variants(json_col, keys).alias("_v"))
+    typed = F.array(*[F.struct(F.lit(k).alias("key"), variant_json_type(F.col("_v")[k]).alias("json_type")) for k in keys])
     return (parsed.select("record_id", F.inline(typed))
               .where(F.col("json_type").isin("number", "boolean", "array", "object")))
 

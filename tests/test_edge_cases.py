@@ -142,3 +142,18 @@ def test_field_profile_counts(spark):
     r = R.record_field_profile(df, ["question"]).collect()[0]
     assert (r.n_rows, r.n_null, r.n_empty, r.n_blank, r.n_edge_space, r.max_chars, r.total_chars) == (5, 1, 1, 1, 1, 2, 5)
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_repeated_keys_take_their_last_value(spark):
+    # Made-up record for the test: keys repeated inside one object.
+    df = spark.createDataFrame([(1, '{"Question": "a", "Question": 5, "Response": "r", "question": "c"}')],
+                               "record_id long, record_json string")
+    r = R.select_qa(df).first()
+    assert (r.question, r.answer) == ("5", "r")
+    assert [(x.key, x.json_type) for x in R.nonstring_values(df).collect()] == [("Question", "number")]
+
+
+def test_keys_with_spaces_and_case(spark):
+    df = spark.createDataFrame([(1, '{"my key": "v", "Key": 1, "key": [2]}')], "record_id long, record_json string")
+    r = R.select_qa(df, "my key", "key").first()
+    assert r.question == "v" and r.answer == "[2]"
