@@ -49,6 +49,7 @@ def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence[Column], gro
         local = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, -1))
         local = F.coalesce(local, F.lit(0))
     ranked = keyed.withColumn("_local", local)
+    # One row per group and bucket: bounded by the bucket count, never by the data.
     out = ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"])
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_bucket", "_offset", "_local")
 
@@ -140,7 +141,7 @@ def shuffle_epochs(df: DataFrame, id_cols: Sequence[str], num_epochs: int = 1, s
     layout give the same rows.
     """
     if num_epochs < 1:
-        return df.withColumn("epoch", F.lit(None).cast("int")).withColumn("position", F.lit(None).cast("long")).limit(0)
+        return df.withColumn("epoch", F.lit(None).cast("int")).withColumn("position", F.lit(None).cast("long")).where(F.lit(False))
     per_epoch = df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(num_epochs - 1))))
     ranked = rank_by_seeded_hash(per_epoch, id_cols, seed, group_cols=["epoch"], rank_col="position",
                                  bucket_digits=bucket_digits)
