@@ -18,6 +18,8 @@ The positions depend only on the key, never on partitioning or file layout.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -121,17 +123,12 @@ def train_eval_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0
     n_eval = F.ceil(F.lit(float(test_size)) * F.col("_n").cast("double"))
     if check:
         n = df.select(*id_cols).count()
-        if n - _ceil(test_size * n) <= 0:
+        if n - math.ceil(test_size * n) <= 0:
             raise ValueError(f"train split would be empty: {n} rows with test_size={test_size}")
     return (ranked.withColumn("split", F.when(F.col("shuffle_rank") <= n_eval, F.lit("eval")).otherwise(F.lit("train")))
             .drop("_n"))
 
 
-def _ceil(x: float) -> int:
-    import math
-    return int(math.ceil(x))
-
-
 def shuffle_epochs(df: DataFrame, id_cols: Sequence[str], num_epochs: int = 1, seed=42,
                    bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
     """Every row once per epoch, in a fresh seeded order per epoch.
@@ -172,4 +169,4 @@ def epochs_needed(n: int, batch_size: int, grad_accum: int, max_steps: int, num_
     steps_per_epoch = -(-n // eff) if n else 0
     if max_steps and max_steps > 0:
         return -(-max_steps // steps_per_epoch) if steps_per_epoch else 0
-    return int(_ceil(float(num_epochs))) if num_epochs else 0
+    return math.ceil(float(num_epochs)) if num_epochs else 0
