@@ -164,11 +164,11 @@ def test_a_record_loaded_very_often_keeps_its_latest_version(spark):
 
     # Made-up loads for the test: one record holds a third of all rows.
     hot = spark.range(30000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 1 ELSE id END AS record_id",
+        "CASE WHEN id % 3 = 0 THEN -1 ELSE id END AS record_id",
         "timestamp_seconds(1767225600 + id) AS ingested_at",
         "concat('{\"Question\": \"q', id, '\"}') AS record_json",
         "concat('q', id) AS question")
     cur = current_records(hot, with_load_stats=True)
-    row = cur.where("record_id = 1").first()
+    row = cur.where("record_id = -1").first()
     assert row.question == "q29997" and row.n_loads == 10000
     assert cur.count() == 20001
