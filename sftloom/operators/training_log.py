@@ -76,10 +76,16 @@ def run_report(log: DataFrame, runs: DataFrame) -> DataFrame:
                F.col("_n_clip") / F.col("_n_g")).alias("clip_share"))
 
 
-def overfit_report(log: DataFrame) -> DataFrame:
-    """At each eval point, the change in train and eval loss since the previous one, and an overfit flag."""
-    train = train_entries(log).select("run_id", "step", value("loss").alias("train_loss"))
-    ev = eval_entries(log).select("run_id", "step", value("eval_loss").alias("eval_loss"))
+def overfit_report(log: DataFrame, resolved: bool = False) -> DataFrame:
+    """At each eval point, the change in train and eval loss since the previous one, and an overfit flag.
+
+    ``resolved`` says the log already holds one entry per run, step and kind.
+    """
+    is_train, is_eval = F.col("kind") == "train", F.col("kind") == "eval"
+    train_rows = log.where(is_train) if resolved else train_entries(log)
+    eval_rows = log.where(is_eval) if resolved else eval_entries(log)
+    train = train_rows.select("run_id", "step", value("loss").alias("train_loss"))
+    ev = eval_rows.select("run_id", "step", value("eval_loss").alias("eval_loss"))
     points = train.join(ev, ["run_id", "step"]).where(F.col("train_loss").isNotNull() & F.col("eval_loss").isNotNull())
     w = Window.partitionBy("run_id").orderBy("step")
     d_train = F.col("train_loss") - F.lag("train_loss").over(w)

@@ -50,7 +50,7 @@ MONITOR_SCHEMA = StructType([StructField("run_id", LongType()), StructField("las
                              StructField("last_loss", DoubleType()), StructField("last_eval_step", LongType()),
                              StructField("last_eval_loss", DoubleType()), StructField("overfit_alert", BooleanType())])
 # Partitions of the resolved log by run, so a micro-batch rereads only the runs it touched.
-RUN_BUCKETS = 64
+RUN_BUCKETS = 16
 RESOLVED_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step", LongType()),
                               StructField("kind", StringType()), StructField("ts", TimestampType()),
                               StructField("loss", DoubleType()), StructField("eval_loss", DoubleType())])
@@ -67,7 +67,7 @@ def run_summaries(resolved: DataFrame) -> DataFrame:
         F.max_by(loss, train_loss_step).alias("last_loss"),
         F.max(eval_loss_step).alias("last_eval_step"),
         F.max_by(ev, eval_loss_step).alias("last_eval_loss"))
-    alerts = tl.overfit_report(resolved).groupBy("run_id").agg(F.max("overfit").alias("_alert"))
+    alerts = tl.overfit_report(resolved, resolved=True).groupBy("run_id").agg(F.max("overfit").alias("_alert"))
     return progress.join(alerts, "run_id", "left").select(
         "run_id", "last_step", "last_loss", "last_eval_step", "last_eval_loss",
         F.coalesce("_alert", F.lit(False)).alias("overfit_alert"))
@@ -82,7 +82,7 @@ def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str, processi
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("run_id", "step", "kind", "v.ts", "v.loss", "v.eval_loss",
                             F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("_rb")).persist()
-        write_batch(rows, f"{out_dir}/resolved", batch_id, partition_by=["_rb"])
+        write_batch(rows.repartition("_rb"), f"{out_dir}/resolved", batch_id, partition_by=["_rb"])
         touched = rows.select("run_id", "_rb").distinct()
         # At most RUN_BUCKETS ids: only the partitions of touched runs are read back.
         buckets = [r[0] for r in touched.select("_rb").distinct().collect()]
