@@ -95,13 +95,19 @@ def vocab_arrays(vocab: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pieces, special, known
 
 
-def decode_with_vocab(df: DataFrame, vocab: DataFrame, ids: str, out: str = "text") -> DataFrame:
+def vocab_lookup(vocab: DataFrame):
+    """The vocabulary's lookup arrays as a broadcast variable, to reuse across many decodes."""
+    return vocab.sparkSession.sparkContext.broadcast(vocab_arrays(vocab))
+
+
+def decode_with_vocab(df: DataFrame, vocab, ids: str, out: str = "text") -> DataFrame:
     """Adds ``out``: the pieces of the non-special ids concatenated in order; null if an id is not in the vocabulary.
 
-    The vocabulary is collected once (its size is checked) and broadcast; each
-    task decodes Arrow batches without a shuffle.
+    ``vocab`` is the vocabulary table, collected once here after a size check,
+    or a broadcast from :func:`vocab_lookup`. Each task decodes Arrow batches
+    without a shuffle.
     """
-    bc = df.sparkSession.sparkContext.broadcast(vocab_arrays(vocab))
+    bc = vocab_lookup(vocab) if isinstance(vocab, DataFrame) else vocab
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

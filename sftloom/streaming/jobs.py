@@ -12,7 +12,7 @@ from sftloom.functions.templates import format_inst
 from sftloom.operators import eval_metrics as em
 from sftloom.operators import training_log as tl
 from sftloom.operators.records import rejection_reason
-from sftloom.operators.tokens import decode_with_vocab
+from sftloom.operators.tokens import decode_with_vocab, vocab_lookup
 from sftloom.plans.inference import DECODE_GENERATIONS_SQL
 from sftloom.sources.changelog import read_latest, write_batch
 from sftloom.sources.storage import job_dir
@@ -108,11 +108,12 @@ def generation_collector(spark: SparkSession, generations: DataFrame, prompts: D
     known = ok.join(prompts.select("request_id"), "request_id", "left_semi")
     best = known.groupBy("request_id").agg(
         F.max(F.struct("attempt", "finished_at", "output_ids", "model_tag", "prompt_len")).alias("v"))
+    lookup = vocab_lookup(vocab)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("request_id", "v.attempt", "v.model_tag",
                             A.strip_prompt("v.output_ids", F.col("v.prompt_len")).alias("new_ids"))
-        decoded = decode_with_vocab(rows, vocab, "new_ids", "answer")
+        decoded = decode_with_vocab(rows, lookup, "new_ids", "answer")
         write_batch(decoded.select("request_id", "attempt", "model_tag",
                                    F.size("new_ids").cast("int").alias("n_new_tokens"), "answer"),
                     f"{out_dir}/answers", batch_id)
