@@ -204,3 +204,39 @@ g AS (SELECT seq_id, CASE WHEN bool_or(unknown) THEN NULL
       FROM j GROUP BY seq_id)
 SELECT t.seq_id, CASE WHEN t.input_ids IS NULL THEN NULL WHEN len(t.input_ids) = 0 THEN '' ELSE g.text END AS text
 FROM token_seqs t LEFT JOIN g USING (seq_id)"""
+
+SHUFFLE_EPOCHS_SQL = """WITH s AS (SELECT seq_id FROM token_seqs WHERE tokenizer = 'bpe8k-a' AND input_ids IS NOT NULL),
+e AS (SELECT seq_id, epoch FROM s, range(3) t(epoch))
+SELECT seq_id, epoch::INT AS epoch,
+       (row_number() OVER (PARTITION BY epoch ORDER BY md5('42:' || epoch::VARCHAR || ':' || seq_id::VARCHAR), seq_id) - 1)::BIGINT
+         AS position
+FROM e"""
+
+TRAINING_BATCHES_SQL = """WITH r AS (SELECT * FROM runs WHERE max_steps > 0 OR num_epochs IS NOT NULL ORDER BY run_id LIMIT 1),
+s AS (SELECT seq_id, input_ids[1:(SELECT max_seq_length FROM r)] AS ids FROM token_seqs
+      WHERE tokenizer = 'bpe8k-a' AND input_ids IS NOT NULL),
+p AS (SELECT r.*, c.n, ceil(c.n / (batch_size * grad_accum)) AS spe FROM r, (SELECT count(*) AS n FROM s) c),
+q AS (SELECT *, CASE WHEN max_steps > 0 THEN ceil(max_steps / spe) ELSE ceil(num_epochs) END AS epochs,
+             CASE WHEN max_steps > 0 THEN max_steps ELSE ceil(num_epochs * spe) END AS last_step FROM p),
+e AS (SELECT s.seq_id, s.ids, t.epoch FROM s, q, range(q.epochs::BIGINT) t(epoch)),
+o AS (SELECT e.*, row_number() OVER (PARTITION BY epoch ORDER BY md5(q.seed::VARCHAR || ':' || epoch::VARCHAR || ':'
+             || seq_id::VARCHAR), seq_id) - 1 AS position FROM e, q),
+b AS (SELECT o.*, position // q.batch_size AS micro_batch, position % q.batch_size AS slot,
+             epoch * q.spe + position // (q.batch_size * q.grad_accum) + 1 AS step, q.last_step FROM o, q),
+w AS (SELECT *, max(len(ids)) OVER (PARTITION BY epoch, micro_batch) AS width FROM b WHERE step <= last_step)
+SELECT epoch::INT AS epoch, position::BIGINT AS position, seq_id, micro_batch::BIGINT AS micro_batch, slot::INT AS slot,
+       step::BIGINT AS step,
+       list_concat(ids, list_transform(range(width - len(ids)), lambda i: 2)) AS input_ids,
+       list_concat(list_transform(range(len(ids)), lambda i: 1), list_transform(range(width - len(ids)), lambda i: 0))
+         AS attention_mask,
+       list_concat(ids, list_transform(range(width - len(ids)), lambda i: -100)) AS labels
+FROM w"""
+
+PACK_BLOCKS_SQL = """WITH s AS (SELECT seq_id, list_append(input_ids, 2) AS seg FROM token_seqs
+           WHERE tokenizer = 'bpe8k-a' AND input_ids IS NOT NULL),
+o AS (SELECT seq_id, seg, coalesce(sum(len(seg)) OVER (ORDER BY seq_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS start FROM s),
+t AS (SELECT seq_id, unnest(seg) AS id, start + unnest(range(len(seg))) AS pos FROM o),
+full_blocks AS (SELECT (count(*) // 512) AS k FROM t)
+SELECT (pos // 512)::BIGINT AS block_id, list(id ORDER BY pos) AS input_ids, count(DISTINCT seq_id)::INT AS n_examples
+FROM t WHERE pos // 512 < (SELECT k FROM full_blocks) GROUP BY pos // 512"""
