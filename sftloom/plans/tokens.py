@@ -240,3 +240,8 @@ t AS (SELECT seq_id, unnest(seg) AS id, start + unnest(range(len(seg))) AS pos F
 full_blocks AS (SELECT (count(*) // 512) AS k FROM t)
 SELECT (pos // 512)::BIGINT AS block_id, list(id ORDER BY pos) AS input_ids, count(DISTINCT seq_id)::INT AS n_examples
 FROM t WHERE pos // 512 < (SELECT k FROM full_blocks) GROUP BY pos // 512"""
+
+HEAVY_HITTERS_SQL = """WITH c AS (SELECT tokenizer, id AS token_id, count(*) AS n
+           FROM (SELECT tokenizer, unnest(input_ids) AS id FROM token_seqs WHERE input_ids IS NOT NULL) GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY tokenizer) AS total FROM c)
+SELECT tokenizer, token_id, n::BIGINT AS approx_count FROM t WHERE n >= 0.005 * total"""

@@ -263,3 +263,11 @@ c AS (SELECT * FROM ({EVAL_TOKEN_LOSS_SQL}) WHERE loss IS NOT NULL AND NOT isnan
 SELECT run_id, step, logged_eval_loss, c.loss AS computed_loss, n_tokens, abs(logged_eval_loss - c.loss) AS abs_diff,
        CASE WHEN c.loss <> 0 THEN abs(logged_eval_loss - c.loss) / c.loss END AS rel_diff
 FROM lg JOIN c USING (run_id, step)"""
+
+SMOOTHED_LOSS_SQL = f"""WITH RECURSIVE t AS (
+  SELECT run_id, step, {_v('loss')} AS loss, row_number() OVER (PARTITION BY run_id ORDER BY step) AS i
+  FROM {_resolved('train', 'loss')} WHERE {_v('loss')} IS NOT NULL),
+r AS (SELECT run_id, step, loss, i, loss AS smoothed FROM t WHERE i = 1
+      UNION ALL
+      SELECT t.run_id, t.step, t.loss, t.i, r.smoothed * 0.6 + t.loss * 0.4 FROM r JOIN t ON t.run_id = r.run_id AND t.i = r.i + 1)
+SELECT run_id, step, loss, smoothed FROM r"""

@@ -12,6 +12,7 @@ CASES = [
     (tk.causal_lm_labels, tk.LABELS_SQL),
     (tk.shuffle_epochs, tk.SHUFFLE_EPOCHS_SQL),
     (tk.pack_token_blocks, tk.PACK_BLOCKS_SQL),
+    (tk.approx_token_heavy_hitters, tk.HEAVY_HITTERS_SQL),
     (tk.build_training_batches, tk.TRAINING_BATCHES_SQL),
     (tk.sequence_length_profile, tk.SEQUENCE_LENGTH_PROFILE_SQL),
     (tk.token_frequency_top_k, tk.TOKEN_TOP_K_SQL),

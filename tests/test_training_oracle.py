@@ -17,6 +17,7 @@ CASES = [
     (tr.run_config_check, tr.RUN_CONFIG_CHECK_SQL),
     (tr.throughput_by_config, tr.THROUGHPUT_BY_CONFIG_SQL),
     (tr.epoch_coverage, tr.EPOCH_COVERAGE_SQL),
+    (tr.smoothed_loss_curve, tr.SMOOTHED_LOSS_SQL),
     (tr.eval_token_loss, tr.EVAL_TOKEN_LOSS_SQL),
     (tr.eval_token_accuracy, tr.EVAL_TOKEN_ACCURACY_SQL),
     (tr.per_example_eval_loss, tr.PER_EXAMPLE_LOSS_SQL),
