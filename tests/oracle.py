@@ -8,14 +8,21 @@ import duckdb
 TABLES = ["qa_records", "runs", "train_log", "token_seqs", "eval_scores", "prompts", "generations", "vocab"]
 
 
-def duck(tables_dir, sql):
+# DuckDB result types and the Spark types they stand for.
+TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean",
+         "TIMESTAMP WITH TIME ZONE": "timestamp", "INTEGER[]": "array<int>", "VARCHAR[]": "array<string>",
+         "BIGINT[]": "array<bigint>"}
+
+
+def duck(tables_dir, sql, with_types=False):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    cols, types = rel.columns, [str(t) for t in rel.types]
+    rows = rel.fetchall()
+    return (cols, rows, types) if with_types else (cols, rows)
 
 
 def _norm(v):
@@ -37,8 +44,10 @@ def rows_of(df):
 
 
 def assert_same(df, tables_dir, sql):
-    cols, expected = duck(tables_dir, sql)
+    cols, expected, types = duck(tables_dir, sql, with_types=True)
     assert list(df.columns) == cols, (df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert [TYPES.get(t, t) for t in types] == spark_types, (types, spark_types)
     got = Counter(rows_of(df))
     want = Counter(tuple(_norm(x) for x in r) for r in expected)
     missing = want - got
