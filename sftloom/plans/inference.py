@@ -81,7 +81,8 @@ def batch_generate_answers(spark: SparkSession, tables_dir: str, tokenizer: Toke
     prompts = _t(spark, tables_dir, "prompts")
     settings = prompts.select("request_id", "question", "do_sample",
                               *[F.coalesce(c, F.lit(v)).alias(c) for c, v in I.DEFAULTS.items()])
-    return I.generate_answers(settings, ["request_id"], "question", spec, factory, batch_size=batch_size)
+    return I.generate_answers(settings, ["request_id"], "question", spec, factory, batch_size=batch_size,
+                              partitions=spark.sparkContext.defaultParallelism)
 
 
 # Reference SQL (DuckDB) for the queries above.
