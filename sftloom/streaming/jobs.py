@@ -1,8 +1,16 @@
-"""The streaming jobs. Each takes an unbounded DataFrame and an output folder and returns its final table."""
+"""The streaming jobs.
+
+Each builder takes an unbounded DataFrame and an output folder and returns a :class:`StreamJob`: ``run()``
+processes what is available and returns the maintained table, ``start()`` keeps the query running.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -19,11 +27,30 @@ from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import stream_table
 from sftloom.streaming.runner import run_stream
 
+@dataclass
+class StreamJob:
+    """A streaming query with its sink and checkpoint, and a reader of the table it maintains."""
+
+    stream: DataFrame
+    sink: Callable[[DataFrame, int], None]
+    checkpoint: str
+    read: Callable[[], DataFrame]
+
+    def run(self) -> DataFrame:
+        """Processes everything available, stops, and returns the maintained table."""
+        run_stream(self.stream, self.sink, self.checkpoint)
+        return self.read()
+
+    def start(self, processing_time: str = "1 minute", name: str | None = None) -> StreamingQuery:
+        """Starts the query continuously; :meth:`read` gives the table as it stands."""
+        return run_stream(self.stream, self.sink, self.checkpoint, processing_time=processing_time, name=name)
+
+
 INTAKE_SCHEMA = StructType([StructField("record_id", LongType()), StructField("ingested_at", TimestampType()),
                             StructField("status", StringType()), StructField("text", StringType())])
 
 
-def record_intake(spark: SparkSession, records: DataFrame, out_dir: str, processing_time: str | None = None) -> DataFrame:
+def record_intake(spark: SparkSession, records: DataFrame, out_dir: str) -> StreamJob:
     """Keeps the newest version of each record as loads arrive, formats complete ones, quarantines the rest.
 
     The state holds one struct per record id; an older load arriving late
@@ -42,8 +69,8 @@ def record_intake(spark: SparkSession, records: DataFrame, out_dir: str, process
         write_batch(rows.where(F.col("status") != "kept"), f"{out_dir}/quarantine", batch_id)
         rows.unpersist()
 
-    run_stream(latest, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
-    return read_latest(spark, f"{out_dir}/current", ["record_id"], INTAKE_SCHEMA)
+    return StreamJob(latest, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/current", ["record_id"], INTAKE_SCHEMA))
 
 
 MONITOR_SCHEMA = StructType([StructField("run_id", LongType()), StructField("last_step", LongType()),
@@ -73,7 +100,7 @@ def run_summaries(resolved: DataFrame) -> DataFrame:
         F.coalesce("_alert", F.lit(False)).alias("overfit_alert"))
 
 
-def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str, processing_time: str | None = None) -> DataFrame:
+def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str) -> StreamJob:
     """Follows training logs: resolves restarts in state, then refreshes the summary of every run a batch touched."""
     metric = F.when(F.col("kind") == "train", tl.value("loss")).otherwise(tl.value("eval_loss"))
     resolved = log.groupBy("run_id", "step", "kind").agg(
@@ -92,8 +119,8 @@ def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str, processi
         write_batch(summary, f"{out_dir}/summary", batch_id)
         rows.unpersist()
 
-    run_stream(resolved, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
-    return read_latest(spark, f"{out_dir}/summary", ["run_id"], MONITOR_SCHEMA)
+    return StreamJob(resolved, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/summary", ["run_id"], MONITOR_SCHEMA))
 
 
 ANSWER_SCHEMA = StructType([StructField("request_id", LongType()), StructField("attempt", IntegerType()),
@@ -102,7 +129,7 @@ ANSWER_SCHEMA = StructType([StructField("request_id", LongType()), StructField("
 
 
 def generation_collector(spark: SparkSession, generations: DataFrame, prompts: DataFrame, vocab: DataFrame,
-                         out_dir: str, processing_time: str | None = None) -> DataFrame:
+                         out_dir: str) -> StreamJob:
     """Keeps, per known request, the best successful output seen so far and its decoded answer."""
     ok = generations.where((F.col("status") == "ok") & F.col("output_ids").isNotNull())
     known = ok.join(prompts.select("request_id"), "request_id", "left_semi")
@@ -118,8 +145,8 @@ def generation_collector(spark: SparkSession, generations: DataFrame, prompts: D
                                    F.size("new_ids").cast("int").alias("n_new_tokens"), "answer"),
                     f"{out_dir}/answers", batch_id)
 
-    run_stream(best, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
-    return read_latest(spark, f"{out_dir}/answers", ["request_id"], ANSWER_SCHEMA)
+    return StreamJob(best, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/answers", ["request_id"], ANSWER_SCHEMA))
 
 
 WINDOW_SCHEMA = StructType([StructField("run_id", LongType()), StructField("window_start", TimestampType()),
@@ -127,8 +154,7 @@ WINDOW_SCHEMA = StructType([StructField("run_id", LongType()), StructField("wind
                             StructField("min_step", LongType()), StructField("max_step", LongType())])
 
 
-def log_throughput_windows(spark: SparkSession, log: DataFrame, out_dir: str, minutes: int = 10,
-                           processing_time: str | None = None) -> DataFrame:
+def log_throughput_windows(spark: SparkSession, log: DataFrame, out_dir: str, minutes: int = 10) -> StreamJob:
     """Train entries per run in tumbling event-time windows; repeats count once and any lateness is accepted.
 
     Accepting any lateness means no watermark, so the de-duplication and window
@@ -144,8 +170,8 @@ def log_throughput_windows(spark: SparkSession, log: DataFrame, out_dir: str, mi
                                  F.size("_steps").cast("long").alias("n_steps"), "min_step", "max_step"),
                     f"{out_dir}/windows", batch_id)
 
-    run_stream(windows, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
-    return read_latest(spark, f"{out_dir}/windows", ["run_id", "window_start"], WINDOW_SCHEMA)
+    return StreamJob(windows, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/windows", ["run_id", "window_start"], WINDOW_SCHEMA))
 
 
 EVAL_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step", LongType()),
@@ -153,7 +179,7 @@ EVAL_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step",
                           StructField("accuracy", DoubleType())])
 
 
-def eval_loss(spark: SparkSession, scores: DataFrame, out_dir: str, processing_time: str | None = None) -> DataFrame:
+def eval_loss(spark: SparkSession, scores: DataFrame, out_dir: str) -> StreamJob:
     """Running token loss and accuracy per run and step; the checkpointed sums count each row once."""
     sums = em.with_row_scores(scores).groupBy("run_id", "step").agg(
         F.sum("_n_tokens").alias("n_tokens"), F.sum("_sum_lp").alias("_s"), F.sum("_n_correct").alias("_c"))
@@ -163,18 +189,18 @@ def eval_loss(spark: SparkSession, scores: DataFrame, out_dir: str, processing_t
         write_batch(batch.select("run_id", "step", "n_tokens", F.when(n > 0, -F.col("_s") / n).alias("loss"),
                                  F.when(n > 0, F.col("_c") / n).alias("accuracy")), f"{out_dir}/metrics", batch_id)
 
-    run_stream(sums, sink, f"{out_dir}/checkpoint", processing_time=processing_time)
-    return read_latest(spark, f"{out_dir}/metrics", ["run_id", "step"], EVAL_SCHEMA)
+    return StreamJob(sums, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/metrics", ["run_id", "step"], EVAL_SCHEMA))
 
 
 def stream_record_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "stream_record_intake")
-    return record_intake(spark, stream_table(spark, tables_dir, "qa_records"), out_dir)
+    return record_intake(spark, stream_table(spark, tables_dir, "qa_records"), out_dir).run()
 
 
 def stream_training_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "stream_training_monitor")
-    return training_monitor(spark, stream_table(spark, tables_dir, "train_log"), out_dir)
+    return training_monitor(spark, stream_table(spark, tables_dir, "train_log"), out_dir).run()
 
 
 def stream_generation_collector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -182,17 +208,17 @@ def stream_generation_collector(spark: SparkSession, tables_dir: str, out_dir: s
 
     out_dir = out_dir or job_dir(spark, "stream_generation_collector")
     return generation_collector(spark, stream_table(spark, tables_dir, "generations"),
-                                read_table(spark, tables_dir, "prompts"), read_table(spark, tables_dir, "vocab"), out_dir)
+                                read_table(spark, tables_dir, "prompts"), read_table(spark, tables_dir, "vocab"), out_dir).run()
 
 
 def stream_log_throughput_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "stream_log_throughput_windows")
-    return log_throughput_windows(spark, stream_table(spark, tables_dir, "train_log"), out_dir)
+    return log_throughput_windows(spark, stream_table(spark, tables_dir, "train_log"), out_dir).run()
 
 
 def stream_eval_loss(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "stream_eval_loss")
-    return eval_loss(spark, stream_table(spark, tables_dir, "eval_scores"), out_dir)
+    return eval_loss(spark, stream_table(spark, tables_dir, "eval_scores"), out_dir).run()
 
 
 # Reference SQL (DuckDB): each job's final table once the whole input has arrived.

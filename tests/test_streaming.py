@@ -39,3 +39,22 @@ def test_restart_with_more_input(spark, sf001, table, job, sql, scratch):
     job(spark, src, out_dir=out)
     pq.write_table(rows.slice(0, half), f"{src}/{table}-1.parquet")
     assert_same(job(spark, src, out_dir=out), sf001, sql)
+
+
+def test_continuous_run_picks_up_new_files(spark, sf001, scratch):
+    from sftloom.sources.tables import stream_table
+
+    src = f"{scratch}/tables"
+    os.makedirs(src)
+    rows = pq.read_table(f"{sf001}/eval_scores.parquet")
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), f"{src}/eval_scores-0.parquet")
+    job = S.eval_loss(spark, stream_table(spark, src, "eval_scores"), f"{scratch}/out")
+    query = job.start(processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        pq.write_table(rows.slice(half), f"{src}/eval_scores-1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(job.read(), sf001, S.EVAL_LOSS_STREAM_SQL)
