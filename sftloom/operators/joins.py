@@ -10,9 +10,6 @@ DEFAULT_MAX_BROADCAST_ROWS = 1 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count reads at most ``max_rows + 1`` rows.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
+    small = df.count() <= max_rows
     return F.broadcast(df) if small else df

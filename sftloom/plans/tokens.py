@@ -64,7 +64,8 @@ def build_training_batches(spark: SparkSession, tables_dir: str, run_id: int | N
     runs = read_table(spark, tables_dir, "runs").where((F.col("max_steps") > 0) | F.col("num_epochs").isNotNull())
     if run_id is not None:
         runs = runs.where(F.col("run_id") == run_id)
-    cfg = runs.orderBy("run_id").limit(1).collect()
+    first = runs.agg(F.min("run_id")).first()[0]
+    cfg = runs.where(F.col("run_id") == first).collect() if first is not None else []
     if not cfg:
         raise ValueError("no run with a step limit or an epoch count")
     c = cfg[0]
@@ -212,7 +213,8 @@ SELECT seq_id, epoch::INT AS epoch,
          AS position
 FROM e"""
 
-TRAINING_BATCHES_SQL = """WITH r AS (SELECT * FROM runs WHERE max_steps > 0 OR num_epochs IS NOT NULL ORDER BY run_id LIMIT 1),
+TRAINING_BATCHES_SQL = """WITH r AS (SELECT * FROM runs WHERE run_id = (SELECT min(run_id) FROM runs
+                                                       WHERE max_steps > 0 OR num_epochs IS NOT NULL)),
 s AS (SELECT seq_id, input_ids[1:(SELECT max_seq_length FROM r)] AS ids FROM token_seqs
       WHERE tokenizer = 'bpe8k-a' AND input_ids IS NOT NULL),
 p AS (SELECT r.*, c.n, ceil(c.n / (batch_size * grad_accum)) AS spe FROM r, (SELECT count(*) AS n FROM s) c),
