@@ -61,3 +61,13 @@ def test_publishing_goes_on_after_a_failing_split(spark, scratch):
                                                           "train": (src, f"{scratch}/d2")}).collect()}
     assert status["eval"].ok is False and status["eval"].error
     assert status["train"].ok is True and status["train"].n_rows == 1 and status["train"].error is None
+
+
+def test_a_malformed_line_fails_the_reload(spark, scratch):
+    import pytest
+
+    good = f"{scratch}/train.jsonl"
+    # Made-up lines for the test; the second one is cut off.
+    spark.createDataFrame([('{"text": "a"}',), ('{"text": "b',)], "value string").coalesce(1).write.text(good)
+    with pytest.raises(Exception):
+        read_jsonl_splits(spark, {"train": good}).collect()
