@@ -24,6 +24,15 @@ def value(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
+def exact_mean(c) -> Column:
+    """Mean of a double column summed exactly in decimal, so the result does not depend on row order.
+
+    Values outside the decimal range (such as infinities) are ignored.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.try_cast("decimal(38,18)")).cast("double")
+
+
 def resolve_log(log: DataFrame, keys: Sequence[str] = ("run_id", "step", "kind"), prefer: str | None = None,
                 with_count: bool = False) -> DataFrame:
     """One entry per ``keys``: the latest ``ts``.
@@ -100,7 +109,7 @@ def interval_metrics(log: DataFrame, k: int = 50) -> DataFrame:
     g = value("grad_norm")
     label = ((F.floor((F.col("step") - 1) / k) + 1) * k).cast("long")
     per = t.groupBy("run_id", label.alias("step")).agg(
-        F.count(F.lit(1)).alias("n_entries"), F.avg(value("loss")).alias("mean_loss"),
+        F.count(F.lit(1)).alias("n_entries"), exact_mean(value("loss")).alias("mean_loss"),
         F.max_by(g, F.when(g.isNotNull(), F.col("step"))).alias("last_grad_norm"),
         F.max("step").alias("_max_step"))
     # One row per run and interval: the window stays small.
@@ -210,8 +219,8 @@ def throughput_by_config(report: DataFrame, runs: DataFrame,
     """Mean and best throughput per model and batching configuration, each run weighing the same."""
     j = report.where(F.col("steps_per_sec").isNotNull()).join(runs.select("run_id", *config), "run_id")
     return j.groupBy(*config).agg(
-        F.count(F.lit(1)).alias("n_runs"), F.avg("steps_per_sec").alias("mean_steps_per_sec"),
-        F.avg("samples_per_sec").alias("mean_samples_per_sec"), F.max("samples_per_sec").alias("max_samples_per_sec"))
+        F.count(F.lit(1)).alias("n_runs"), exact_mean("steps_per_sec").alias("mean_steps_per_sec"),
+        exact_mean("samples_per_sec").alias("mean_samples_per_sec"), F.max("samples_per_sec").alias("max_samples_per_sec"))
 
 
 def epoch_coverage(runs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
@@ -50,6 +50,20 @@ def assert_same(df, tables_dir, sql):
     assert [TYPES.get(t, t) for t in types] == spark_types, (types, spark_types)
     got = Counter(rows_of(df))
     want = Counter(tuple(_norm(x) for x in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+    missing = list((want - got).elements())
+    extra = list((got - want).elements())
+    # Rows equal up to floating-point summation order still match.
+    for row in list(missing):
+        match = next((e for e in extra if _close(row, e)), None)
+        if match is not None:
+            missing.remove(row)
+            extra.remove(match)
+    assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
+
+
+def _close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
