@@ -34,7 +34,9 @@ def merge_loads(spark: SparkSession, loads: DataFrame, target: str, load_id: str
                 n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Upserts the rows of one load into the table at ``target``, keyed by ``record_id``."""
     staged = loads.withColumn("bucket", _bucket(n_buckets)).withColumn("load", F.lit(str(load_id)))
-    spread = F.pmod(F.xxhash64("ingested_at", "record_json"), F.lit(WRITE_SPREAD))
+    # Up to WRITE_SPREAD writers per bucket, but no more than the load's partitions can keep busy.
+    writers = max(1, min(WRITE_SPREAD, loads.rdd.getNumPartitions() // n_buckets))
+    spread = F.pmod(F.xxhash64("ingested_at", "record_json"), F.lit(writers))
     (staged.repartition("bucket", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket", "load").parquet(f"{target}/loads"))
     history = spark.read.parquet(f"{target}/loads")
