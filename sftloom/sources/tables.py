@@ -14,13 +14,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read of one table: every new ``<name>*.parquet`` file in the folder is a new input.
+    """Unbounded read of one table; every new file is a new input.
 
-    The file source needs a folder, so the folder is watched with a file-name filter.
+    When ``<name>.parquet`` is a folder, new files in it are picked up. When it is
+    a single file, the tables folder is watched for files named ``<name>*.parquet``,
+    since the file source needs a folder.
     """
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(tables_dir, name)
+    if _is_dir(spark, path):
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        target = path
+    else:
+        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet").schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+        target = tables_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(target)

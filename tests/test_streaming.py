@@ -58,3 +58,15 @@ def test_continuous_run_picks_up_new_files(spark, sf001, scratch):
     finally:
         query.stop()
     assert_same(job.read(), sf001, S.EVAL_LOSS_STREAM_SQL)
+
+
+def test_a_table_folder_is_watched_for_new_files(spark, sf001, scratch):
+    table = f"{scratch}/tables/eval_scores.parquet"
+    os.makedirs(table)
+    rows = pq.read_table(f"{sf001}/eval_scores.parquet")
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), f"{table}/part-0.parquet")
+    out = f"{scratch}/out"
+    S.stream_eval_loss(spark, f"{scratch}/tables", out_dir=out)
+    pq.write_table(rows.slice(half), f"{table}/part-1.parquet")
+    assert_same(S.stream_eval_loss(spark, f"{scratch}/tables", out_dir=out), sf001, S.EVAL_LOSS_STREAM_SQL)
