@@ -154,7 +154,7 @@ GENERATION_FIELDS = [StructField("answer", StringType()), StructField("n_new_tok
 def generate_answers(df: DataFrame, id_cols: Sequence[str], question_col: str, tokenizer: TokenizerSpec,
                      model_factory: Callable[[], object], max_length: int = 1024, batch_size: int = 8,
                      seed: int = 42, settings_defaults: dict | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, group_by_length: bool = True) -> DataFrame:
     """Answers every question with the user's model: prompt, tokenize, truncate, left-pad, generate, strip, decode.
 
     ``model_factory()`` is called once per task and must return an object whose
@@ -165,12 +165,16 @@ def generate_answers(df: DataFrame, id_cols: Sequence[str], question_col: str, t
     or after ``max_new_tokens`` ids. Null questions give null answers.
     ``partitions`` spreads the requests over that many tasks by a hash of their
     ids first; generation costs far more per row than the shuffle of the requests.
+    ``group_by_length`` sorts each partition by question length, so batches
+    hold prompts of similar width and waste less padding; answers do not change.
     """
     defaults = {**DEFAULTS, "do_sample": True, **(settings_defaults or {})}
     setting_cols = [c for c in ("max_new_tokens", "temperature", "top_p", "top_k", "do_sample") if c in df.columns]
     base = df.select(*id_cols, question_col, *setting_cols)
     if partitions:
         base = base.repartition(partitions, *id_cols)
+    if group_by_length:
+        base = base.sortWithinPartitions(F.length(question_col))
     schema = StructType([f for f in base.schema.fields] + GENERATION_FIELDS)
     pad_id, eos_id = tokenizer.padding_id, tokenizer.eos_id
 

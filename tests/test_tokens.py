@@ -268,3 +268,14 @@ def test_prompt_truncation_check_matches_a_brute_force(spark, data_root, which):
     assert got == want
     if which == "sf0.1":
         assert want
+
+
+def test_grouping_by_length_does_not_change_answers(spark, sf001):
+    spec = default_tokenizer_spec()
+    prompts = spark.read.parquet(f"{sf001}/prompts.parquet").select("request_id", "question", "max_new_tokens")
+    def answers(grouped):
+        out = generate_answers(prompts, ["request_id"], "question", spec, lambda: PromptEchoModel(spec.eos_id),
+                               batch_size=4, group_by_length=grouped)
+        return {r.request_id: (r.answer, r.n_new_tokens) for r in out.collect()}
+
+    assert answers(True) == answers(False)
