@@ -113,16 +113,22 @@ def decode_with_vocab(df: DataFrame, vocab, ids: str, out: str = "text") -> Data
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces, special, known = bc.value
         for s in batches:
-            res = []
-            for cell in s:
-                if cell is None:
-                    res.append(None)
-                    continue
-                a = np.asarray(list(map(int, cell)), dtype=np.int64)
-                if a.size and ((a < 0).any() or (a >= known.size).any() or not known[a].all()):
-                    res.append(None)
-                    continue
-                res.append("".join(pieces[a[~special[a]]]))
+            cells = s.tolist()
+            res: list = [None] * len(cells)
+            live = [i for i, c in enumerate(cells) if c is not None]
+            if live:
+                arrays = [np.asarray(cells[i], dtype=np.int64).reshape(-1) for i in live]
+                lens = np.fromiter((a.size for a in arrays), dtype=np.int64, count=len(arrays))
+                flat = np.concatenate(arrays) if lens.sum() else np.zeros(0, dtype=np.int64)
+                inside = (flat >= 0) & (flat < known.size)
+                ids_ = np.where(inside, flat, 0)
+                ok = inside & known[ids_]
+                keep = ok & ~special[ids_]
+                bounds = np.concatenate(([0], np.cumsum(lens)))
+                for j, i in enumerate(live):
+                    a, b = bounds[j], bounds[j + 1]
+                    if ok[a:b].all():
+                        res[i] = "".join(pieces[ids_[a:b][keep[a:b]]])
             yield pd.Series(res, dtype=object)
 
     return df.withColumn(out, decode(F.col(ids)))
