@@ -50,12 +50,22 @@ def token_metrics(scores: DataFrame, by: Sequence[str], with_rows: bool = False)
                .withColumn("accuracy", _accuracy(F.col("n_tokens"), F.col("n_correct"))).drop("_s"))
 
 
+def token_loss(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Token-weighted cross-entropy ``-sum(logprob) / n_tokens`` over scored positions, per group."""
+    return token_metrics(scores, by).select(*by, "n_tokens", "loss")
+
+
+def mean_token_accuracy(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share of scored positions whose predicted id equals the label, per group."""
+    return token_metrics(scores, by).select(*by, "n_tokens", "n_correct", "accuracy")
+
+
 def eval_token_loss(scores: DataFrame) -> DataFrame:
-    return token_metrics(scores, ["run_id", "step"]).select("run_id", "step", "n_tokens", "loss")
+    return token_loss(scores, ["run_id", "step"])
 
 
 def eval_token_accuracy(scores: DataFrame) -> DataFrame:
-    return token_metrics(scores, ["run_id", "step"]).select("run_id", "step", "n_tokens", "n_correct", "accuracy")
+    return mean_token_accuracy(scores, ["run_id", "step"])
 
 
 def per_example_loss(scores: DataFrame) -> DataFrame:
