@@ -61,14 +61,17 @@ def mean_token_accuracy(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def eval_token_loss(scores: DataFrame) -> DataFrame:
+    """Token-weighted loss of each evaluation pass (run and step)."""
     return token_loss(scores, ["run_id", "step"])
 
 
 def eval_token_accuracy(scores: DataFrame) -> DataFrame:
+    """Token accuracy of each evaluation pass (run and step)."""
     return mean_token_accuracy(scores, ["run_id", "step"])
 
 
 def per_example_loss(scores: DataFrame) -> DataFrame:
+    """Loss and accuracy per evaluated sequence and pass, with the number of score rows."""
     return token_metrics(scores, ["run_id", "step", "seq_id"], with_rows=True).select(
         "run_id", "step", "seq_id", "n_rows", "n_tokens", "loss", "accuracy")
 
@@ -86,6 +89,7 @@ def hardest_examples(per_example: DataFrame, k: int = 10) -> DataFrame:
 
 
 def loss_by_length_bucket(scores: DataFrame, width: int = 128) -> DataFrame:
+    """Loss per pass and length bucket of ``width`` positions."""
     bucketed = scores.withColumn("bucket", F.floor(F.size("label_ids") / width).cast("int"))
     return token_metrics(bucketed, ["run_id", "step", "bucket"], with_rows=True).select(
         "run_id", "step", "bucket", "n_rows", "n_tokens", "loss")

@@ -52,6 +52,7 @@ def final_generations(generations: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def with_new_ids(final: DataFrame) -> DataFrame:
+    """Adds ``new_ids``: the output ids after the padded prompt."""
     return final.withColumn("new_ids", A.strip_prompt("output_ids", F.col("prompt_len")))
 
 
@@ -102,6 +103,7 @@ def orphan_generations(generations: DataFrame, prompts: DataFrame) -> tuple[Data
 
 
 def orphan_summary(orphans: DataFrame) -> DataFrame:
+    """Per orphan request id: rows, successful rows and the latest finish time."""
     return orphans.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("status") == "ok").alias("n_ok"),
         F.max("finished_at").alias("last_finished_at"))

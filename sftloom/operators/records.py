@@ -30,6 +30,7 @@ def select_qa(df: DataFrame, question_key: str = "Question", answer_key: str = "
 
 
 def is_complete(question: str = "question", answer: str = "response"):
+    """True when both the question and the answer are non-null."""
     return F.col(question).isNotNull() & F.col(answer).isNotNull()
 
 
@@ -39,6 +40,7 @@ def drop_incomplete(df: DataFrame, question: str = "question", answer: str = "re
 
 
 def rejection_reason(question: str = "question", answer: str = "response"):
+    """'missing_both', 'missing_question' or 'missing_answer'; null for a complete record."""
     q, a = F.col(question).isNull(), F.col(answer).isNull()
     return (F.when(q & a, F.lit("missing_both"))
             .when(q, F.lit("missing_question"))

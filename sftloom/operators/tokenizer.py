@@ -60,6 +60,7 @@ def default_tokenizer_spec(name: str = "byte_bpe_50k.json", eos_token: str = "<|
 
 
 def encode_texts(spec: TokenizerSpec, texts, add_eos: bool = False) -> list:
+    """Token ids of each text with the spec's tokenizer; None stays None."""
     tok = spec.load()
     idx = [i for i, t in enumerate(texts) if t is not None]
     out: list = [None] * len(texts)
@@ -87,6 +88,7 @@ def tokenize(df: DataFrame, text_col: str, spec: TokenizerSpec, add_eos: bool =
 
 
 def decode_ids(spec: TokenizerSpec, cells, skip_special_tokens: bool = True) -> list:
+    """Text of each id list with the spec's tokenizer; None stays None."""
     tok = spec.load()
     idx = [i for i, c in enumerate(cells) if c is not None]
     out: list = [None] * len(cells)

@@ -179,6 +179,7 @@ def heavy_hitters(seqs: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def sequence_length_profile(seqs: DataFrame, limits: Sequence[int] = (512, 1024, 2048)) -> DataFrame:
+    """Per tokenizer: sequence counts, token totals, longest and mean length, and sequences over each limit."""
     n = F.size("input_ids")
     ok = F.col("input_ids").isNotNull()
     agg = seqs.groupBy("tokenizer").agg(

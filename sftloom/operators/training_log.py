@@ -51,10 +51,12 @@ def resolve_log(log: DataFrame, keys: Sequence[str] = ("run_id", "step", "kind")
 
 
 def train_entries(log: DataFrame, prefer: str = "loss") -> DataFrame:
+    """Resolved kind 'train' entries, one per run and step."""
     return resolve_log(log.where(F.col("kind") == "train"), ("run_id", "step", "kind"), prefer)
 
 
 def eval_entries(log: DataFrame, prefer: str = "eval_loss") -> DataFrame:
+    """Resolved kind 'eval' entries, one per run and step."""
     return resolve_log(log.where(F.col("kind") == "eval"), ("run_id", "step", "kind"), prefer)
 
 

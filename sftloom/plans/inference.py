@@ -21,6 +21,7 @@ def _t(spark, tables_dir, name):
 
 
 def inference_requests_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instruction prompts of the requests with a question, settings resolved to their defaults."""
     return I.prepared_requests(_t(spark, tables_dir, "prompts"))
 
 
@@ -33,22 +34,26 @@ def decode_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_prompt_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newly generated ids of every output, the padded prompt removed."""
     g = _t(spark, tables_dir, "generations").where(F.col("output_ids").isNotNull())
     new = A.strip_prompt("output_ids", F.col("prompt_len"))
     return g.select("request_id", "attempt", "prompt_len", new.alias("new_ids"), F.size(new).cast("int").alias("n_new"))
 
 
 def generation_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per adapter: answer lengths, answers ending in end-of-sequence and answers that hit the limit."""
     prompts = _t(spark, tables_dir, "prompts")
     return I.generation_length_stats(I.final_generations(_t(spark, tables_dir, "generations"), prompts), prompts)
 
 
 def inference_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per adapter: approximate latency quantiles from submission to final answer."""
     prompts = _t(spark, tables_dir, "prompts")
     return I.latency_quantiles(I.final_generations(_t(spark, tables_dir, "generations"), prompts), prompts)
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: rows, attempts, final attempt and status, and whether it was answered."""
     return I.request_outcomes(_t(spark, tables_dir, "prompts"), _t(spark, tables_dir, "generations"))
 
 

@@ -58,6 +58,7 @@ def warn_missing_keys(records: DataFrame, required: Sequence[str] = REQUIRED_KEY
 
 
 def current_qa(spark: SparkSession, tables_dir: str, columns=("question", "response")) -> DataFrame:
+    """Current records with the given columns."""
     return current_records(read_table(spark, tables_dir, "qa_records"), columns=columns)
 
 

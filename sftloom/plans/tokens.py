@@ -26,6 +26,7 @@ def _seqs(spark, tables_dir, tokenizer: str | None = TRAIN_TOKENIZER, non_null:
 
 
 def truncate_sequences(spark: SparkSession, tables_dir: str, max_length: int = 512) -> DataFrame:
+    """Every sequence cut to ``max_length`` ids, flagged when it lost ids."""
     seqs = read_table(spark, tables_dir, "token_seqs").select("seq_id", "input_ids")
     return T.truncate_tokens(seqs, max_length).select(
         "seq_id", "input_ids", F.col("n_tokens").cast("int").alias("n_tokens"), "was_truncated")
@@ -41,15 +42,18 @@ def pad_micro_batches(spark: SparkSession, tables_dir: str, batch_size: int = 2,
 
 
 def causal_lm_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training labels of the padded micro-batches, padding masked out."""
     return T.causal_lm_labels(pad_micro_batches(spark, tables_dir)).select("seq_id", "labels")
 
 
 def pack_token_blocks(spark: SparkSession, tables_dir: str, block_length: int = 512, drop_last: bool = True) -> DataFrame:
+    """Sequences packed end to end into blocks of ``block_length`` ids."""
     return T.pack_sequences(_seqs(spark, tables_dir).select("seq_id", "input_ids"), "seq_id", block_length,
                             T.EOS_ID, drop_last)
 
 
 def shuffle_epochs(spark: SparkSession, tables_dir: str, num_epochs: int = 3, seed=42) -> DataFrame:
+    """Every sequence once per epoch, in a fresh seeded order per epoch."""
     s = _seqs(spark, tables_dir).select("seq_id")
     return O.shuffle_epochs(s, ["seq_id"], num_epochs, seed).select(
         "seq_id", F.col("epoch").cast("int").alias("epoch"), "position")
@@ -85,35 +89,43 @@ def build_training_batches(spark: SparkSession, tables_dir: str, run_id: int | N
 
 
 def decode_token_seqs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sequence decoded with the vocabulary, special ids skipped."""
     seqs = read_table(spark, tables_dir, "token_seqs").select("seq_id", "input_ids")
     return T.decode_with_vocab(seqs, read_table(spark, tables_dir, "vocab"), "input_ids").select("seq_id", "text")
 
 
 def special_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tokenizer: null, empty, EOS-terminated, inner-special and unknown-id counts."""
     return T.special_token_audit(read_table(spark, tables_dir, "token_seqs"), read_table(spark, tables_dir, "vocab"))
 
 
 def token_frequency_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent ids per tokenizer with their pieces."""
     return T.token_frequency_top_k(read_table(spark, tables_dir, "token_seqs"), read_table(spark, tables_dir, "vocab"), k)
 
 
 def approx_token_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
+    """Ids making up more than ``share`` of each tokenizer's ids, with their counts."""
     return T.heavy_hitters(read_table(spark, tables_dir, "token_seqs"), share)
 
 
 def sequence_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tokenizer: sequence counts, token totals, longest and mean length, and sequences over each limit."""
     return T.sequence_length_profile(read_table(spark, tables_dir, "token_seqs"))
 
 
 def approx_sequence_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and tail sequence lengths per tokenizer."""
     return T.length_quantiles(read_table(spark, tables_dir, "token_seqs"))
 
 
 def padding_vs_packing_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Padding spent at several batch sizes against the blocks packing would need."""
     return T.padding_vs_packing(_seqs(spark, tables_dir).select("seq_id", "input_ids"))
 
 
 def tokenization_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tokenizer: sequences, records covered, records encoded twice, orphans and nulls."""
     return T.tokenization_coverage(read_table(spark, tables_dir, "token_seqs"), read_table(spark, tables_dir, "qa_records"))
 
 

@@ -26,68 +26,84 @@ def resolve_restarted_log(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def training_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: first and last loss, throughput, gradient-norm range and clipping share."""
     return tl.run_report(_t(spark, tables_dir, "train_log"), _t(spark, tables_dir, "runs"))
 
 
 def overfit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each eval point, the change in train and eval loss and an overfitting flag."""
     return tl.overfit_report(_t(spark, tables_dir, "train_log"))
 
 
 def interval_metrics(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Mean loss and last gradient norm per complete interval of ``k`` steps."""
     return tl.interval_metrics(_t(spark, tables_dir, "train_log"), k)
 
 
 def lr_schedule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged learning rates against the configured warm-up and decay schedule."""
     return tl.lr_schedule_check(_t(spark, tables_dir, "train_log"), _t(spark, tables_dir, "runs"))
 
 
 def best_eval_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: the step with the lowest eval loss next to the last evaluation."""
     return tl.best_eval_checkpoint(_t(spark, tables_dir, "train_log"))
 
 
 def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs ranked within their dataset tag by last eval loss."""
     best = tl.best_eval_checkpoint(_t(spark, tables_dir, "train_log"))
     return tl.run_leaderboard(best, _t(spark, tables_dir, "runs"))
 
 
 def missing_log_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logging and evaluation steps a run should have logged but did not."""
     return tl.missing_log_steps(_t(spark, tables_dir, "train_log"), _t(spark, tables_dir, "runs"))
 
 
 def run_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configuration problems per run, one row per failed check."""
     return tl.run_config_check(_t(spark, tables_dir, "runs"), _t(spark, tables_dir, "train_log"))
 
 
 def smoothed_loss_curve(spark: SparkSession, tables_dir: str, weight: float = 0.6) -> DataFrame:
+    """Each run's train loss smoothed by an exponential moving average."""
     return tl.smoothed_loss_curve(_t(spark, tables_dir, "train_log"), weight)
 
 
 def throughput_by_config(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and best throughput per model and batching configuration."""
     runs = _t(spark, tables_dir, "runs")
     return tl.throughput_by_config(tl.run_report(_t(spark, tables_dir, "train_log"), runs), runs)
 
 
 def epoch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective batch, steps per epoch and the epochs each run's step budget covers."""
     return tl.epoch_coverage(_t(spark, tables_dir, "runs"))
 
 
 def eval_token_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token-weighted loss of each evaluation pass from per-example scores."""
     return em.eval_token_loss(_t(spark, tables_dir, "eval_scores"))
 
 
 def eval_token_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token accuracy of each evaluation pass from per-example scores."""
     return em.eval_token_accuracy(_t(spark, tables_dir, "eval_scores"))
 
 
 def per_example_eval_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss and accuracy per evaluated sequence and pass."""
     return em.per_example_loss(_t(spark, tables_dir, "eval_scores"))
 
 
 def hardest_eval_examples(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` sequences with the highest loss in each pass."""
     return em.hardest_examples(em.per_example_loss(_t(spark, tables_dir, "eval_scores")), k)
 
 
 def loss_by_length_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pass's loss broken down by sequence length."""
     return em.loss_by_length_bucket(_t(spark, tables_dir, "eval_scores"))
 
 
@@ -103,6 +119,7 @@ def eval_score_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def eval_loss_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged eval loss against the loss recomputed from scores."""
     logged = (tl.eval_entries(_t(spark, tables_dir, "train_log"))
               .select("run_id", "step", tl.value("eval_loss").alias("logged_eval_loss"))
               .where(F.col("logged_eval_loss").isNotNull()))

@@ -50,4 +50,5 @@ def merge_loads(spark: SparkSession, loads: DataFrame, target: str, load_id: str
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current-records table at ``target``."""
     return spark.read.parquet(f"{target}/current").drop("bucket")

@@ -194,16 +194,19 @@ def eval_loss(spark: SparkSession, scores: DataFrame, out_dir: str) -> StreamJob
 
 
 def stream_record_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record intake over the record table read as a stream; returns the final table."""
     out_dir = out_dir or job_dir(spark, "stream_record_intake")
     return record_intake(spark, stream_table(spark, tables_dir, "qa_records"), out_dir).run()
 
 
 def stream_training_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training monitor over the training log read as a stream; returns the final table."""
     out_dir = out_dir or job_dir(spark, "stream_training_monitor")
     return training_monitor(spark, stream_table(spark, tables_dir, "train_log"), out_dir).run()
 
 
 def stream_generation_collector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer collector over generation outputs read as a stream; returns the final table."""
     from sftloom.sources.tables import read_table
 
     out_dir = out_dir or job_dir(spark, "stream_generation_collector")
@@ -212,11 +215,13 @@ def stream_generation_collector(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def stream_log_throughput_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten-minute progress windows over the training log read as a stream; returns the final table."""
     out_dir = out_dir or job_dir(spark, "stream_log_throughput_windows")
     return log_throughput_windows(spark, stream_table(spark, tables_dir, "train_log"), out_dir).run()
 
 
 def stream_eval_loss(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running eval loss and accuracy over the score table read as a stream; returns the final table."""
     out_dir = out_dir or job_dir(spark, "stream_eval_loss")
     return eval_loss(spark, stream_table(spark, tables_dir, "eval_scores"), out_dir).run()
 
