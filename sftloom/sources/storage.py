@@ -2,11 +2,13 @@
 
 Outputs and streaming checkpoints go to the shared folder the cluster names in
 ``spark.checkpoint.dir``, never to a machine-local temporary folder, so a lost
-executor or a restarted driver finds them again.
+executor or a restarted driver finds them again. Only a local master, which has no
+other machines, may go without that setting; it gets a new temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sftloom-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
 
 
