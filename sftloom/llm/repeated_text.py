@@ -158,9 +158,12 @@ def _shard_spans(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def find_repeats(keyed: DataFrame, length: int, gram: int, frequent: int) -> DataFrame:
-    """``_a, _b, _spans``: the covered spans of each text of ``_a, _b, _text``."""
+    """``_a, _b, _spans``: the covered spans of each text of ``_a, _b, _text``.
+
+    Texts move with all columns of ``keyed``, so that a later join of ``keyed`` on its keys reuses the same exchange.
+    """
     spark = keyed.sparkSession
-    regions = _region_rows(keyed, "grams", length, gram)
+    regions = _region_rows(keyed.select("_a", "_b", "_text"), "grams", length, gram)
     path = f"{job_dir(spark, 'repeated_text')}/grams"
     regions.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(path)
     counted = spark.read.parquet(path)
@@ -187,7 +190,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", kee
     body = F.coalesce(F.col(text), F.lit(""))
     keys = {"_a": F.xxhash64(doc_id, body), "_b": F.xxhash64(body, F.lit(1))}
     keyed = docs.select(*(F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)), *(k.alias(n) for n, k in keys.items()), body.alias("_text"))
-    spans = find_repeats(keyed.select("_a", "_b", "_text"), length, gram, frequent)
+    spans = find_repeats(keyed, length, gram, frequent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
