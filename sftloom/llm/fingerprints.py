@@ -85,6 +85,8 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     leave += np.repeat(base[:-1], ends - starts)
     leave[ends - 1] = base[1:]  # a walk waits on its last sign for the next line
     two, three = np.append(data[1:], 0), np.append(data[2:], [0, 0])[:len(data)]
+    last = offsets[1:][np.diff(offsets) > 0] - 1  # nothing of the next text counts
+    two[last] = three[last] = three[np.maximum(last - 1, 0)] = 0
     grams = (data.astype(np.uint32) * 0x01000193 ^ two) * np.uint32(0x01000193) ^ three
     signs = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
     text_base = base[np.searchsorted(starts, offsets)]
