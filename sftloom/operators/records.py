@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sftloom.functions.json_values import json_fields, json_variants, variant_json_type
+from sftloom.functions.json_values import json_fields, json_value, json_variants, variant_json_type
 
 BLANK_CHARS = " \t\n\r"
-_BLANK_RE = "^[ \\t\\n\\r]+$"
-_EDGE_RE = "^[ \\t\\n\\r]|[ \\t\\n\\r]$"
+_BLANK_RE = "\\A[ \\t\\n\\r]+\\z"
+_EDGE_RE = "\\A[ \\t\\n\\r]|[ \\t\\n\\r]\\z"
 
 
 def select_qa(df: DataFrame, question_key: str = "Question", answer_key: str = "Response",
@@ -25,8 +25,13 @@ def select_qa(df: DataFrame, question_key: str = "Question", answer_key: str = "
     Values are read from the record's JSON text: strings unescaped and unchanged,
     numbers, booleans, lists and objects as JSON text, absent keys and JSON nulls as null.
     """
-    fields = json_fields(json_col, [question_key, answer_key])
-    return df.select(*keep, fields[question_key].alias("question"), fields[answer_key].alias("answer"))
+    if question_key != answer_key and question_key.lower() == answer_key.lower():
+        # One struct cannot hold two fields whose names differ only in case.
+        question, answer = json_value(json_col, question_key), json_value(json_col, answer_key)
+    else:
+        fields = json_fields(json_col, [question_key, answer_key])
+        question, answer = fields[question_key], fields[answer_key]
+    return df.select(*keep, question.alias("question"), answer.alias("answer"))
 
 
 def is_complete(question: str = "question", answer: str = "response"):
@@ -68,12 +73,10 @@ def check_record_keys(df: DataFrame, required: Sequence[str] = ("Question", "Res
     entries = df.select(F.explode(F.concat(F.array(marker), keys)).alias("e")).select("e.total", "e.key")
     counted = entries.groupBy("total", "key").agg(F.count(F.lit(1)).alias("n"))
     req = df.sparkSession.createDataFrame([(k,) for k in required], "key string")
-    # The aggregate holds one row per distinct key name, so the window below is small.
-    everything = Window.partitionBy()
-    totals = counted.withColumn("n_records", F.max(F.when(F.col("total"), F.col("n"))).over(everything))
-    found = totals.where(~F.col("total")).select("key", F.col("n").alias("n_present"), "n_records")
-    out = found.join(req.withColumn("required", F.lit(True)), "key", "full")
-    n_records = F.coalesce(F.col("n_records"), F.max("n_records").over(everything), F.lit(0)).cast("long")
+    total = counted.where("total").select(F.col("n").alias("n_records"))  # one row, or none without records
+    found = counted.where(~F.col("total")).select("key", F.col("n").alias("n_present"))
+    out = found.join(req.withColumn("required", F.lit(True)), "key", "full").join(F.broadcast(total), F.lit(True), "left")
+    n_records = F.coalesce("n_records", F.lit(0)).cast("long")
     required_flag = F.coalesce(F.col("required"), F.lit(False))
     n_present = F.coalesce(F.col("n_present"), F.lit(0)).cast("long")
     return out.select(
@@ -109,8 +112,15 @@ def record_field_profile(df: DataFrame, columns: Sequence[str] = ("question", "r
 def nonstring_values(df: DataFrame, keys: Sequence[str] = ("Question", "Response", "Reasoning"),
                      json_col: str = "record_json") -> DataFrame:
     """Rows ``record_id, key, json_type`` for values that are present but neither a JSON string nor null."""
-    parsed = df.select("record_id", json_variants(json_col, keys).alias("_v"))
-    typed = F.array(*[F.struct(F.lit(k).alias("key"), variant_json_type(F.col("_v")[k]).alias("json_type")) for k in keys])
+    parsed = df.select("record_id", json_variants(json_col, keys).alias("_v"), json_fields(json_col, keys).alias("_t"))
+
+    def json_type(key: str) -> Column:
+        # An object that repeats a key inside has no variant, but its text shows what it is.
+        first = F.substring(F.col("_t")[key], 1, 1)
+        unread = F.when(F.col("_v")[key].isNull(), F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array")))
+        return F.coalesce(variant_json_type(F.col("_v")[key]), unread)
+
+    typed = F.array(*[F.struct(F.lit(k).alias("key"), json_type(k).alias("json_type")) for k in keys])
     return (parsed.select("record_id", F.inline(typed))
               .where(F.col("json_type").isin("number", "boolean", "array", "object")))
 
@@ -172,8 +182,8 @@ def repeated_questions(current: DataFrame) -> DataFrame:
                    .where(F.col("n_records") >= 2))
 
 
-def approx_distinct_questions(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ``src_file``: exact record count and a HyperLogLog++ estimate of distinct questions.
+def approx_distinct_questions(current: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per ``src_file``: exact record count and a HyperLogLog estimate of distinct questions.
 
     Each group keeps a fixed-size sketch, so memory does not grow with the data.
     The estimate is capped by the exact count.
@@ -181,6 +191,6 @@ def approx_distinct_questions(current: DataFrame, rsd: float = 0.01) -> DataFram
     return (current.where(F.col("question").isNotNull())
                    .groupBy("src_file")
                    .agg(F.count(F.lit(1)).alias("n_records"),
-                        F.approx_count_distinct("question", rsd).alias("_approx"))
+                        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("question"), F.lit(sketch_bits))).alias("_approx"))
                    .select("src_file", "n_records",
                            F.least(F.col("_approx"), F.col("n_records")).cast("long").alias("approx_distinct")))

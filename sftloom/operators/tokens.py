@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sftloom.functions import arrays as A
-from sftloom.operators.joins import broadcast_if_small
 from sftloom.operators.ordering import prefix_sum_by_column, rank_by_column
 
 EOS_ID = 2
@@ -139,7 +138,7 @@ def special_token_audit(seqs: DataFrame, vocab: DataFrame, eos_id: int = EOS_ID)
     v = vocab.select(F.col("token_id").alias("_id"), F.col("is_special").alias("_special"))
     per_seq = seqs.select("tokenizer", "seq_id", "input_ids", F.size("input_ids").alias("_n"))
     ex = per_seq.select("tokenizer", "seq_id", "_n", F.posexplode("input_ids").alias("_pos", "_id"))
-    joined = ex.join(broadcast_if_small(v), "_id", "left")
+    joined = ex.join(v, "_id", "left")
     tok_stats = joined.groupBy("tokenizer", "seq_id").agg(
         F.count_if(F.col("_special") & (F.col("_pos") < F.col("_n") - 1)).alias("_inner"),
         F.count_if(F.col("_special").isNull()).alias("_unknown"))
@@ -166,7 +165,7 @@ def token_frequency_top_k(seqs: DataFrame, vocab: DataFrame, k: int = 100) -> Da
     w = Window.partitionBy("tokenizer").orderBy(F.col("n").desc(), F.col("token_id"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     pieces = vocab.select("token_id", "piece")
-    return top.join(broadcast_if_small(pieces), "token_id", "left").select("tokenizer", "rank", "token_id", "n", "piece")
+    return top.join(pieces, "token_id", "left").select("tokenizer", "rank", "token_id", "n", "piece")
 
 
 def heavy_hitters(seqs: DataFrame, share: float = 0.005) -> DataFrame:

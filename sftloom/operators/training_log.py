@@ -9,10 +9,12 @@ Null and NaN metric values are treated as missing wherever a metric is read.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sftloom.operators.latest import latest_per_key
 
@@ -24,13 +26,20 @@ def value(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def exact_mean(c) -> Column:
-    """Mean of a double column summed exactly in decimal, so the result does not depend on row order.
+def stable_mean(values: Column) -> Column:
+    """Mean of an array of doubles, summed in ascending order with the rounding errors carried along.
 
-    Values outside the decimal range (such as infinities) are ignored.
+    The result does not depend on row order, and infinite, very large and very small values all count.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.try_cast("decimal(38,18)")).cast("double")
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("error"))
+
+    def add(acc: Column, x: Column) -> Column:
+        total = acc["sum"] + x
+        lost = F.when(F.abs(acc["sum"]) >= F.abs(x), (acc["sum"] - total) + x).otherwise((x - total) + acc["sum"])
+        return F.struct(total.alias("sum"), (acc["error"] + F.when(F.abs(total) == float("inf"), 0.0).otherwise(lost)).alias("error"))
+
+    mean = F.aggregate(F.array_sort(values), start, add, lambda acc: (acc["sum"] + acc["error"]) / F.size(values))
+    return F.when(F.size(values) > 0, mean)
 
 
 def resolve_log(log: DataFrame, keys: Sequence[str] = ("run_id", "step", "kind"), prefer: str | None = None,
@@ -106,12 +115,15 @@ def overfit_report(log: DataFrame, resolved: bool = False) -> DataFrame:
 
 
 def interval_metrics(log: DataFrame, k: int = 50) -> DataFrame:
-    """Mean loss and last grad norm per complete interval of ``k`` steps, labelled by its last step."""
+    """Mean loss and last grad norm per complete interval of ``k`` steps, labelled by its last step.
+
+    An interval holds at most ``k`` resolved entries, whose losses are gathered for the mean.
+    """
     t = train_entries(log)
     g = value("grad_norm")
     label = ((F.floor((F.col("step") - 1) / k) + 1) * k).cast("long")
     per = t.groupBy("run_id", label.alias("step")).agg(
-        F.count(F.lit(1)).alias("n_entries"), exact_mean(value("loss")).alias("mean_loss"),
+        F.count(F.lit(1)).alias("n_entries"), stable_mean(F.collect_list(value("loss"))).alias("mean_loss"),
         F.max_by(g, F.when(g.isNotNull(), F.col("step"))).alias("last_grad_norm"),
         F.max("step").alias("_max_step"))
     # One row per run and interval: the window stays small.
@@ -190,30 +202,26 @@ def run_config_check(runs: DataFrame, log: DataFrame) -> DataFrame:
     return j.select("run_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("problem"))
 
 
-def ema_window(weight: float, tolerance: float = 1e-20) -> int:
-    """Entries back that still move an exponential moving average by more than ``tolerance`` (relative)."""
-    if weight <= 0:
-        return 0
-    if weight >= 1:
-        raise ValueError("smoothing weight must be below 1")
-    return int(math.ceil(math.log(tolerance) / math.log(weight)))
-
-
 def smoothed_loss_curve(log: DataFrame, weight: float = 0.6) -> DataFrame:
     """Exponential moving average of each run's train loss in step order, without bias correction.
 
-    ``smoothed_1 = loss_1``, ``smoothed_i = w * smoothed_(i-1) + (1 - w) * loss_i``.
-    Entries more than :func:`ema_window` steps back weigh below 1e-20 of the
-    result, so each row folds only that bounded frame (exact below it) instead
-    of the whole run history.
+    ``smoothed_1 = loss_1``, ``smoothed_i = w * smoothed_(i-1) + (1 - w) * loss_i``. Each run's entries come to
+    one task in order, which carries the last value from row to row and batch to batch.
     """
     t = train_entries(log).select("run_id", "step", value("loss").alias("loss")).where(F.col("loss").isNotNull())
-    k = ema_window(weight)
-    frame = Window.partitionBy("run_id").orderBy("step").rowsBetween(-k, 0)
-    vals = F.collect_list("loss").over(frame)
-    w = F.lit(float(weight))
-    smoothed = F.aggregate(F.slice(vals, 2, k + 1), vals[0], lambda acc, x: acc * w + x * (F.lit(1.0) - w))
-    return t.select("run_id", "step", "loss", smoothed.alias("smoothed"))
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, last = object(), 0.0
+        for batch in batches:
+            out = []
+            for run_id, loss in zip(batch.column("run_id").to_pylist(), batch.column("loss").to_pylist()):
+                last = weight * last + (1 - weight) * loss if run_id == run else loss
+                run = run_id
+                out.append(last)
+            yield batch.append_column("smoothed", pa.array(out, pa.float64()))
+
+    ordered = t.repartition("run_id").sortWithinPartitions("run_id", "step")
+    return ordered.mapInArrow(smooth, StructType([*t.schema.fields, StructField("smoothed", DoubleType())]))
 
 
 def throughput_by_config(report: DataFrame, runs: DataFrame,
@@ -221,8 +229,8 @@ def throughput_by_config(report: DataFrame, runs: DataFrame,
     """Mean and best throughput per model and batching configuration, each run weighing the same."""
     j = report.where(F.col("steps_per_sec").isNotNull()).join(runs.select("run_id", *config), "run_id")
     return j.groupBy(*config).agg(
-        F.count(F.lit(1)).alias("n_runs"), exact_mean("steps_per_sec").alias("mean_steps_per_sec"),
-        exact_mean("samples_per_sec").alias("mean_samples_per_sec"), F.max("samples_per_sec").alias("max_samples_per_sec"))
+        F.count(F.lit(1)).alias("n_runs"), F.avg("steps_per_sec").alias("mean_steps_per_sec"),
+        F.avg("samples_per_sec").alias("mean_samples_per_sec"), F.max("samples_per_sec").alias("max_samples_per_sec"))
 
 
 def epoch_coverage(runs: DataFrame) -> DataFrame:

@@ -26,16 +26,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     """Unbounded read of one table; every new file is a new input.
 
     When ``<name>.parquet`` is a folder, new files in it are picked up. When it is
-    a single file, the tables folder is watched for files named ``<name>*.parquet``,
-    since the file source needs a folder.
+    a single file, the tables folder is watched for ``<name>.parquet`` and files
+    named ``<name>-*.parquet``, since the file source needs a folder.
     """
     path = table_path(tables_dir, name)
     if _is_dir(spark, path):
         reader = spark.readStream.schema(spark.read.parquet(path).schema)
         target = path
     else:
-        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet").schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+        files = f"{{{name}.parquet,{name}-*.parquet}}"
+        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{files}").schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
         target = tables_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
