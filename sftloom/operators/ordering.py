@@ -129,6 +129,37 @@ def train_eval_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0
             .drop("_n"))
 
 
+def assign_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0.1, seed=42,
+                 digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+    """Adds the ``split`` of :func:`train_eval_split` without ranks, so that the rows are not shuffled.
+
+    The eval split is every row whose hash is at most a cut-off. The cut-off is found from the ids alone:
+    rows are counted per hash prefix (at most ``16 ** digits`` counts reach the driver), then per longer
+    prefix inside the one that holds the cut, until the cut falls between two prefixes. An error is raised when train
+    would be empty.
+    """
+    hashes = df.select(seeded_hash(seed, id_cols).alias("h"))
+    prefix, left = "", None
+    while True:
+        longer = F.substring("h", 1, len(prefix) + digits).alias("prefix")
+        counts = sorted(hashes.where(F.col("h").startswith(prefix)).groupBy(longer).count().collect())
+        if left is None:
+            n = sum(c for _, c in counts)
+            left = math.ceil(test_size * n)
+            if n - left <= 0:
+                raise ValueError(f"train split would be empty: {n} rows with test_size={test_size}")
+            if left <= 0:
+                return df.withColumn("split", F.lit("train"))
+        for prefix, count in counts:
+            if left <= count:
+                break
+            left -= count
+        if left == count or len(prefix) == 32:
+            break
+    in_eval = F.substring(seeded_hash(seed, id_cols), 1, len(prefix)) <= prefix
+    return df.withColumn("split", F.when(in_eval, F.lit("eval")).otherwise(F.lit("train")))
+
+
 def shuffle_epochs(df: DataFrame, id_cols: Sequence[str], num_epochs: int = 1, seed=42,
                    bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
     """Every row once per epoch, in a fresh seeded order per epoch.

@@ -42,9 +42,23 @@ def pad_batches(df: DataFrame, batch_cols: Sequence[str], pad_id: int = EOS_ID,
     The window spans one micro-batch, a handful of rows.
     """
     width = F.max(F.size(ids)).over(Window.partitionBy(*batch_cols))
-    with_w = df.withColumn("_width", width)
-    return (with_w.withColumn("attention_mask", A.mask_for(ids, "_width", side))
-                  .withColumn(ids, A.pad_to(ids, "_width", pad_id, side)).drop("_width"))
+    return pad_to_width(df.withColumn("_width", width), "_width", pad_id, side, ids)
+
+
+def pad_numbered(seqs: DataFrame, places: DataFrame, batch_cols: Sequence[str], pad_id: int = EOS_ID, side: str = "right",
+                 key: str = "seq_id", ids: str = "input_ids") -> DataFrame:
+    """:func:`pad_batches` for batches made from ``places``: rows of ``key``, ``size`` and the batch columns.
+
+    Batch widths come from the sizes, so the id arrays of ``seqs`` are shuffled once, to join their places.
+    """
+    widths = places.withColumn("_width", F.max("size").over(Window.partitionBy(*batch_cols))).drop("size")
+    return pad_to_width(seqs.join(widths, key), "_width", pad_id, side, ids)
+
+
+def pad_to_width(df: DataFrame, width_col: str, pad_id: int = EOS_ID, side: str = "right", ids: str = "input_ids") -> DataFrame:
+    """Pads every sequence to the length in ``width_col``, which is dropped, and adds ``attention_mask``."""
+    return (df.withColumn("attention_mask", A.mask_for(ids, width_col, side))
+              .withColumn(ids, A.pad_to(ids, width_col, pad_id, side)).drop(width_col))
 
 
 def causal_lm_labels(df: DataFrame, ignore_index: int = -100) -> DataFrame:
@@ -59,11 +73,13 @@ def pack_sequences(df: DataFrame, order_col: str, block_length: int, eos_id: int
     Returns ``block_id, input_ids, n_examples``. A sequence's stream segment
     starts at the exclusive prefix sum of segment lengths; it covers blocks
     ``start div L`` to ``(start + len) div L``, and only the slices of those
-    blocks are shuffled. A block gathers at most ``L`` slices.
+    blocks are shuffled. A block gathers at most ``L`` slices. The sums are taken
+    over lengths alone and joined by ``order_col``, which must be unique.
     """
     L = block_length
     seg = df.select(order_col, F.concat(F.col(ids), F.array(F.lit(eos_id))).alias("_seg"))
-    seg = prefix_sum_by_column(seg, order_col, F.size("_seg").cast("long"), "_start")
+    sizes = seg.select(order_col, F.size("_seg").cast("long").alias("_size"))
+    seg = seg.join(prefix_sum_by_column(sizes, order_col, F.col("_size"), "_start").drop("_size"), order_col)
     end = F.col("_start") + F.size("_seg")  # exclusive
     blocks = seg.select("_start", "_seg", F.explode(F.sequence(F.floor(F.col("_start") / L).cast("long"),
                                                                F.floor((end - 1) / L).cast("long"))).alias("block_id"))

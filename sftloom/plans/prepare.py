@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sftloom.functions.templates import format_human_assistant, format_inst, format_prompt
 from sftloom.operators.latest import current_records
-from sftloom.operators.ordering import train_eval_split
-from sftloom.operators.records import check_record_keys, drop_incomplete, is_complete
-from sftloom.sources.json_files import describe_dataset, publish_splits, read_jsonl_splits, write_jsonl_splits
+from sftloom.operators.ordering import assign_split, train_eval_split
+from sftloom.operators.records import check_record_keys, drop_incomplete, is_complete, select_qa
+from sftloom.sources.json_files import describe_dataset, publish_splits, read_json_array, read_jsonl_splits, write_jsonl_splits
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 from sftloom.plans.sql_common import SPLIT_CTE
@@ -32,7 +32,7 @@ def prepare_examples(records: DataFrame, id_cols: Sequence[str] = ("record_id",)
                      answer: str = "response", test_size: float = 0.1, seed=42,
                      template: Callable[[Column, Column], Column] = format_inst) -> DataFrame:
     """Split, then keep complete records, then format: ``<id cols>, split, text``."""
-    split = train_eval_split(records, list(id_cols), test_size, seed)
+    split = assign_split(records, id_cols, test_size, seed)
     kept = drop_incomplete(split, question, answer)
     return kept.select(*id_cols, "split", template(F.col(question), F.col(answer)).alias("text"))
 
@@ -62,37 +62,56 @@ def current_qa(spark: SparkSession, tables_dir: str, columns=("question", "respo
     return current_records(read_table(spark, tables_dir, "qa_records"), columns=columns)
 
 
-def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    template: Callable[[Column, Column], Column] = format_inst, test_size: float = 0.1,
-                    seed=42, job: str = "prepare_sft_dataset") -> dict:
-    """The preparation job: current records, split, key warning, counts, filter, template and the two datasets.
+def write_prepared(records: DataFrame, out_dir: str, id_cols: Sequence[str] = ("record_id",),
+                   template: Callable[[Column, Column], Column] = format_inst, test_size: float = 0.1, seed=42,
+                   required: Sequence[str] = REQUIRED_KEYS) -> dict:
+    """Splits, checks, filters and formats ``records`` and writes the two datasets.
 
-    The split of the current records is written once as a table (cutting the
-    lineage) and every later step reads it: the key warning, the split counts,
-    the examples and both JSON Lines datasets. Outputs under ``out_dir``:
-    ``split/``, ``split_counts/``, ``train.jsonl/``, ``eval.jsonl/``. Rerunning
-    into the same folder replaces partial output and yields the same rows.
+    ``records`` has the columns ``id_cols, question, response, record_keys``. Their
+    split is written once as a table (cutting the lineage) and every later step
+    reads it: the key warning, the split counts, the examples and both JSON Lines
+    datasets. Outputs under ``out_dir``: ``split/``, ``split_counts/``,
+    ``train.jsonl/``, ``eval.jsonl/``. Rerunning into the same folder replaces
+    partial output and yields the same rows.
     """
-    out_dir = out_dir or job_dir(spark, job)
-    current = current_records(read_table(spark, tables_dir, "qa_records"), columns=["question", "response", "record_keys"])
-    split = train_eval_split(current, ["record_id"], test_size, seed, check=False)
-    (split.select("record_id", "split", "shuffle_rank", "question", "response", "record_keys")
-          .write.mode("overwrite").parquet(f"{out_dir}/split"))
+    spark = records.sparkSession
+    (assign_split(records, id_cols, test_size, seed).select(*id_cols, "split", "question", "response", "record_keys")
+     .write.mode("overwrite").parquet(f"{out_dir}/split"))
     split = spark.read.parquet(f"{out_dir}/split")
     counts = split_counts(split).collect()
-    by_split = {r["split"]: r for r in counts}
-    if by_split["train"]["n_raw"] == 0:
-        raise ValueError(f"train split would be empty: {by_split['eval']['n_raw']} records with test_size={test_size}")
     for row in counts:
         log.info("split %s: %d raw, %d kept, %d dropped", row["split"], row["n_raw"], row["n_kept"], row["n_dropped"])
     counts_df = spark.createDataFrame(counts, "split string, n_raw bigint, n_kept bigint, n_dropped bigint")
     counts_df.write.mode("overwrite").parquet(f"{out_dir}/split_counts")
-    warn_missing_keys(split)
-    prepared = drop_incomplete(split).select("record_id", "split", template(F.col("question"), F.col("response")).alias("text"))
+    warn_missing_keys(split, required)
+    prepared = drop_incomplete(split).select(*id_cols, "split", template(F.col("question"), F.col("response")).alias("text"))
     paths = write_jsonl_splits(prepared, out_dir)
     return {"out_dir": out_dir, "prepared": prepared, "paths": paths, "split_counts": counts_df}
 
 
+def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    template: Callable[[Column, Column], Column] = format_inst, test_size: float = 0.1,
+                    seed=42, job: str = "prepare_sft_dataset") -> dict:
+    """:func:`write_prepared` for the current records of the ``qa_records`` table."""
+    current = current_records(read_table(spark, tables_dir, "qa_records"), columns=["question", "response", "record_keys"])
+    return write_prepared(current, out_dir or job_dir(spark, job), template=template, test_size=test_size, seed=seed)
+
+
+def prepare_source_files(spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None,
+                         question_key: str = "Question", answer_key: str = "Response",
+                         template: Callable[[Column, Column], Column] = format_inst, test_size: float = 0.1,
+                         seed=42) -> DataFrame:
+    """Train and eval examples straight from JSON-array files: ``src_file, idx, split, text``.
+
+    A record is known by its file's name and its place in it, so names must differ between folders. Question and
+    answer are the values under the two given keys; keys that records lack are logged as a warning.
+    """
+    raw = read_json_array(spark, paths, raw=True).withColumn("record_keys", F.json_object_keys("json"))
+    records = select_qa(raw, question_key, answer_key, "json", ["src_file", "idx", "record_keys"]).withColumnRenamed("answer", "response")
+    return write_prepared(records, out_dir or job_dir(spark, "prepare_source_files"), ("src_file", "idx"), template,
+                          test_size, seed, (question_key, answer_key))["prepared"]
+
+
 def prepare_sft_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and eval examples in the instruction template, written as ``train.jsonl`` and ``eval.jsonl``."""
     return run_preparation(spark, tables_dir, out_dir)["prepared"]
@@ -112,7 +131,7 @@ def train_eval_split_job(spark: SparkSession, tables_dir: str, test_size: float
 def split_counts_job(spark: SparkSession, tables_dir: str, test_size: float = 0.1, seed=42) -> DataFrame:
     """Records per split before and after the completeness filter."""
     current = current_qa(spark, tables_dir).select("record_id", "question", "response")
-    return split_counts(train_eval_split(current, ["record_id"], test_size, seed))
+    return split_counts(assign_split(current, ["record_id"], test_size, seed))
 
 
 def publish_prepared_splits(spark: SparkSession, tables_dir: str, dest_dir: str | None = None) -> DataFrame:
@@ -133,7 +152,7 @@ def load_training_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def eval_prompt_set(spark: SparkSession, tables_dir: str, test_size: float = 0.1, seed=42) -> DataFrame:
     """Inference prompts for the eval split's complete records, with the reference answers."""
     current = current_qa(spark, tables_dir).select("record_id", "question", "response")
-    split = drop_incomplete(train_eval_split(current, ["record_id"], test_size, seed))
+    split = drop_incomplete(assign_split(current, ["record_id"], test_size, seed))
     return split.where(F.col("split") == "eval").select(
         "record_id", format_prompt(F.col("question")).alias("prompt"), F.col("response").alias("reference"))
 
@@ -141,7 +160,7 @@ def eval_prompt_set(spark: SparkSession, tables_dir: str, test_size: float = 0.1
 def split_leakage_check(spark: SparkSession, tables_dir: str, test_size: float = 0.1, seed=42) -> DataFrame:
     """Question texts that occur among kept records of both splits, with their counts per split."""
     current = current_qa(spark, tables_dir).select("record_id", "question", "response")
-    kept = drop_incomplete(train_eval_split(current, ["record_id"], test_size, seed))
+    kept = drop_incomplete(assign_split(current, ["record_id"], test_size, seed))
     per_q = kept.groupBy("question").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                          F.count_if(F.col("split") == "eval").alias("n_eval"))
     return per_q.where((F.col("n_train") > 0) & (F.col("n_eval") > 0))
@@ -154,7 +173,7 @@ def duplicate_training_examples(spark: SparkSession, tables_dir: str, test_size:
     often each repeated example would be trained on or evaluated.
     """
     current = current_qa(spark, tables_dir)
-    kept = drop_incomplete(train_eval_split(current, ["record_id"], test_size, seed))
+    kept = drop_incomplete(assign_split(current, ["record_id"], test_size, seed))
     examples = kept.select("record_id", "split", format_inst(F.col("question"), F.col("response")).alias("text"))
     per_text = examples.groupBy("text").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("split") == "train").alias("n_train"),

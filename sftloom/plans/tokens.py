@@ -35,9 +35,10 @@ def truncate_sequences(spark: SparkSession, tables_dir: str, max_length: int = 5
 def pad_micro_batches(spark: SparkSession, tables_dir: str, batch_size: int = 2, pad_id: int = T.EOS_ID,
                       side: str = "right") -> DataFrame:
     """Sequences numbered in seq_id order, cut into micro-batches and padded to each batch's longest."""
-    numbered = T.number_in_order(_seqs(spark, tables_dir).select("seq_id", "input_ids"), "seq_id")
-    batched = numbered.withColumn("micro_batch", F.floor(F.col("number") / batch_size).cast("long"))
-    return T.pad_batches(batched, ["micro_batch"], pad_id, side).select("seq_id", "micro_batch", "input_ids",
+    seqs = _seqs(spark, tables_dir).select("seq_id", "input_ids")
+    numbered = T.number_in_order(seqs.select("seq_id", F.size("input_ids").alias("size")), "seq_id")
+    places = numbered.withColumn("micro_batch", F.floor(F.col("number") / batch_size).cast("long"))
+    return T.pad_numbered(seqs, places, ["micro_batch"], pad_id, side).select("seq_id", "micro_batch", "input_ids",
                                                                          "attention_mask")
 
 
@@ -78,12 +79,12 @@ def build_training_batches(spark: SparkSession, tables_dir: str, run_id: int | N
     seqs = _seqs(spark, tables_dir).select("seq_id", A.truncate("input_ids", L).alias("input_ids"))
     n = seqs.count()
     epochs = O.epochs_needed(n, B, G, S, E)
-    shuffled = O.shuffle_epochs(seqs, ["seq_id"], epochs, int(c["seed"]))
+    shuffled = O.shuffle_epochs(seqs.select("seq_id", F.size("input_ids").alias("size")), ["seq_id"], epochs, int(c["seed"]))
     batched = O.assign_batches(shuffled, n, B, G, S)
     if S <= 0 and E is not None and float(E) != math.floor(float(E)):
         steps_per_epoch = -(-n // (B * G))
         batched = batched.where(F.col("step") <= math.ceil(float(E) * steps_per_epoch))
-    padded = T.causal_lm_labels(T.pad_batches(batched, ["epoch", "micro_batch"]))
+    padded = T.causal_lm_labels(T.pad_numbered(seqs, batched, ["epoch", "micro_batch"]))
     return padded.select(F.col("epoch").cast("int").alias("epoch"), "position", "seq_id", "micro_batch", "slot", "step",
                          "input_ids", "attention_mask", "labels")
 

@@ -55,7 +55,7 @@ def record_intake(spark: SparkSession, records: DataFrame, out_dir: str) -> Stre
 
     The state holds one struct per record id; an older load arriving late
     never replaces a newer one because the state keeps the greatest
-    ``(ingested_at, record_json)``.
+    ``(ingested_at, record_json)``. :func:`quarantined_records` reads the incomplete ones.
     """
     latest = records.groupBy("record_id").agg(
         F.max(F.struct("ingested_at", "record_json", "question", "response")).alias("v"))
@@ -64,15 +64,19 @@ def record_intake(spark: SparkSession, records: DataFrame, out_dir: str) -> Stre
         rows = batch.select(
             "record_id", F.col("v.ingested_at").alias("ingested_at"),
             F.coalesce(rejection_reason("v.question", "v.response"), F.lit("kept")).alias("status"),
-            format_inst(F.col("v.question"), F.col("v.response")).alias("text")).persist()
+            format_inst(F.col("v.question"), F.col("v.response")).alias("text"))
         write_batch(rows, f"{out_dir}/current", batch_id)
-        write_batch(rows.where(F.col("status") != "kept"), f"{out_dir}/quarantine", batch_id)
-        rows.unpersist()
 
     return StreamJob(latest, sink, f"{out_dir}/checkpoint",
                      lambda: read_latest(spark, f"{out_dir}/current", ["record_id"], INTAKE_SCHEMA))
 
 
+def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records whose newest version is incomplete, with the reason as ``status``; a later complete load frees a record."""
+    newest = read_latest(spark, f"{out_dir}/current", ["record_id"], INTAKE_SCHEMA)
+    return newest.where(F.col("status") != "kept").drop("text")
+
+
 MONITOR_SCHEMA = StructType([StructField("run_id", LongType()), StructField("last_step", LongType()),
                              StructField("last_loss", DoubleType()), StructField("last_eval_step", LongType()),
                              StructField("last_eval_loss", DoubleType()), StructField("overfit_alert", BooleanType())])
