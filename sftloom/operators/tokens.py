@@ -150,22 +150,21 @@ def decode_with_vocab(df: DataFrame, vocab, ids: str, out: str = "text") -> Data
 
 
 def special_token_audit(seqs: DataFrame, vocab: DataFrame, eos_id: int = EOS_ID) -> DataFrame:
-    """Per tokenizer: null, empty, EOS-terminated, inner-special and unknown-id counts."""
-    v = vocab.select(F.col("token_id").alias("_id"), F.col("is_special").alias("_special"))
-    per_seq = seqs.select("tokenizer", "seq_id", "input_ids", F.size("input_ids").alias("_n"))
-    ex = per_seq.select("tokenizer", "seq_id", "_n", F.posexplode("input_ids").alias("_pos", "_id"))
-    joined = ex.join(v, "_id", "left")
-    tok_stats = joined.groupBy("tokenizer", "seq_id").agg(
-        F.count_if(F.col("_special") & (F.col("_pos") < F.col("_n") - 1)).alias("_inner"),
-        F.count_if(F.col("_special").isNull()).alias("_unknown"))
-    base = per_seq.select("tokenizer", "seq_id", "input_ids").join(tok_stats, ["tokenizer", "seq_id"], "left")
+    """Per tokenizer: null, empty, EOS-terminated, inner-special and unknown-id counts.
+
+    Special ids, a handful per vocabulary, are looked for within each row; unknown ones among the distinct ids' counts.
+    """
     ids = F.col("input_ids")
-    return base.groupBy("tokenizer").agg(
+    special = [r[0] for r in vocab.where("is_special").select("token_id").distinct().collect()]
+    inner = F.slice(ids, F.lit(1), F.greatest(F.size(ids) - 1, F.lit(0)))
+    per_tokenizer = seqs.groupBy("tokenizer").agg(
         F.count(F.lit(1)).alias("n_seqs"), F.count_if(ids.isNull()).alias("n_null"),
         F.count_if(F.size(ids) == 0).alias("n_empty"),
         F.count_if((F.size(ids) > 0) & (F.try_element_at(ids, F.lit(-1)) == eos_id)).alias("n_ending_eos"),
-        F.count_if(F.coalesce(F.col("_inner"), F.lit(0)) > 0).alias("n_inner_special"),
-        F.coalesce(F.sum("_unknown"), F.lit(0)).cast("long").alias("n_unknown_ids"))
+        F.count_if(F.arrays_overlap(inner, F.array(*map(F.lit, special)).cast(seqs.schema["input_ids"].dataType))).alias("n_inner_special"))
+    known = vocab.where(F.col("is_special").isNotNull()).select("token_id")
+    unknown = token_counts(seqs).join(known, "token_id", "left_anti").groupBy("tokenizer").agg(F.sum("n").alias("n_unknown_ids"))
+    return per_tokenizer.join(unknown, "tokenizer", "left").withColumn("n_unknown_ids", F.coalesce("n_unknown_ids", F.lit(0)).cast("long"))
 
 
 def token_counts(seqs: DataFrame) -> DataFrame:
