@@ -95,6 +95,21 @@ def loss_by_length_bucket(scores: DataFrame, width: int = 128) -> DataFrame:
         "run_id", "step", "bucket", "n_rows", "n_tokens", "loss")
 
 
+def loss_by_source_file(valid: DataFrame, sequences: DataFrame, current: DataFrame) -> DataFrame:
+    """Loss and accuracy of valid score rows per source file of the records that the sequences encode.
+
+    Scores are summed per sequence and per record first, so a file's examples are counted without gathering them.
+    """
+    sums = [F.sum(c).alias(c) for c in ("_n_tokens", "_sum_lp", "_n_correct")]
+    per_sequence = with_row_scores(valid).groupBy("seq_id").agg(*sums)
+    per_record = per_sequence.join(sequences.select("seq_id", "record_id"), "seq_id").groupBy("record_id").agg(*sums)
+    per_file = per_record.join(current.select("record_id", "src_file"), "record_id").groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_examples"), *sums)
+    n = F.col("_n_tokens")
+    return per_file.select("src_file", "n_examples", n.alias("n_tokens"), _loss(n, F.col("_sum_lp")).alias("loss"),
+                           _accuracy(n, F.col("_n_correct")).alias("accuracy"))
+
+
 def classify_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Adds ``problem``: the first failing check, or null for a valid row."""
     known = runs.select("run_id").distinct().withColumn("_known", F.lit(True))

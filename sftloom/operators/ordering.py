@@ -130,13 +130,13 @@ def train_eval_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0
 
 
 def assign_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0.1, seed=42,
-                 digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+                 digits: int = DEFAULT_BUCKET_DIGITS, check: bool = True) -> DataFrame:
     """Adds the ``split`` of :func:`train_eval_split` without ranks, so that the rows are not shuffled.
 
     The eval split is every row whose hash is at most a cut-off. The cut-off is found from the ids alone:
     rows are counted per hash prefix (at most ``16 ** digits`` counts reach the driver), then per longer
-    prefix inside the one that holds the cut, until the cut falls between two prefixes. An error is raised when train
-    would be empty.
+    prefix inside the one that holds the cut, until the cut falls between two prefixes. With ``check``, an error is
+    raised when train would be empty.
     """
     hashes = df.select(seeded_hash(seed, id_cols).alias("h"))
     prefix, left = "", None
@@ -146,7 +146,7 @@ def assign_split(df: DataFrame, id_cols: Sequence[str], test_size: float = 0.1,
         if left is None:
             n = sum(c for _, c in counts)
             left = math.ceil(test_size * n)
-            if n - left <= 0:
+            if check and n - left <= 0:
                 raise ValueError(f"train split would be empty: {n} rows with test_size={test_size}")
             if left <= 0:
                 return df.withColumn("split", F.lit("train"))

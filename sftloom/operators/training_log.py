@@ -170,6 +170,17 @@ def run_leaderboard(best: DataFrame, runs: DataFrame) -> DataFrame:
                     "last_eval_loss", "best_eval_loss")
 
 
+def hyperparameter_effects(best: DataFrame, runs: DataFrame) -> DataFrame:
+    """Last eval loss over the runs that share a value of a setting, within each dataset tag and base model."""
+    values = {"learning_rate": F.col("learning_rate"), "effective_batch": F.col("batch_size") * F.col("grad_accum"),
+              "max_steps": F.col("max_steps"), "num_epochs": F.col("num_epochs")}
+    settings = F.array(*(F.struct(F.lit(name).alias("setting"), v.cast("double").alias("value")) for name, v in values.items()))
+    each = best.join(runs, "run_id").select("run_id", "dataset_tag", "base_model", "last_eval_loss", F.inline(settings)).where("value is not null")
+    return each.groupBy("dataset_tag", "base_model", "setting", "value").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg("last_eval_loss").alias("mean_eval_loss"), F.min("last_eval_loss").alias("min_eval_loss"),
+        F.min_by("run_id", F.struct("last_eval_loss", "run_id")).alias("best_run_id"))
+
+
 def missing_log_steps(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Expected logging and evaluation steps up to a run's last train step that have no entry."""
     last = log.where(F.col("kind") == "train").groupBy("run_id").agg(F.max("step").alias("_M"))

@@ -112,6 +112,27 @@ def prepare_source_files(spark: SparkSession, paths: str | Sequence[str], out_di
                           test_size, seed, (question_key, answer_key))["prepared"]
 
 
+def check_source_file_keys(spark: SparkSession, paths: str | Sequence[str], question_key: str = "Question", answer_key: str = "Response",
+                           out_dir: str | None = None) -> DataFrame:
+    """The keys of each JSON-array file's first element, and how many elements lack the question and the answer key.
+
+    A key that holds null is present. A warning names each file whose first element lacks a key; missing keys never
+    fail the job. A file with an empty array has no row.
+    """
+    keys = F.array_distinct(F.json_object_keys("json"))
+    elements = read_json_array(spark, paths, raw=True).select("src_file", "idx", keys.alias("keys"))
+    report = elements.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min_by("keys", "idx").alias("first_keys"),
+        F.count_if(~F.array_contains("keys", question_key)).alias("n_no_question"), F.count_if(~F.array_contains("keys", answer_key)).alias("n_no_answer"))
+    path = f"{out_dir or job_dir(spark, 'check_source_file_keys')}/report"
+    report.write.mode("overwrite").parquet(path)
+    report = spark.read.parquet(path)
+    lacking = F.array_except(F.array(F.lit(question_key), F.lit(answer_key)), "first_keys")
+    for row in report.select("src_file", lacking.alias("lacking")).where(F.size("lacking") > 0).toLocalIterator():
+        log.warning("the first element of %s lacks %s", row["src_file"], ", ".join(row["lacking"]))
+    return report
+
+
 def prepare_sft_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and eval examples in the instruction template, written as ``train.jsonl`` and ``eval.jsonl``."""
     return run_preparation(spark, tables_dir, out_dir)["prepared"]

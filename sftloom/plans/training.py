@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sftloom.operators import eval_metrics as em
 from sftloom.operators import training_log as tl
+from sftloom.operators.latest import current_records
+from sftloom.plans.sql_common import CURRENT_RECORDS_CTE
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 
@@ -56,6 +58,11 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.run_leaderboard(best, _t(spark, tables_dir, "runs"))
 
 
+def hyperparameter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final eval loss by learning rate, effective batch, step limit and epochs, to choose the next runs' settings."""
+    return tl.hyperparameter_effects(tl.best_eval_checkpoint(_t(spark, tables_dir, "train_log")), _t(spark, tables_dir, "runs"))
+
+
 def missing_log_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logging and evaluation steps a run should have logged but did not."""
     return tl.missing_log_steps(_t(spark, tables_dir, "train_log"), _t(spark, tables_dir, "runs"))
@@ -126,6 +133,13 @@ def eval_loss_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return em.loss_reconciliation(logged, em.eval_token_loss(_t(spark, tables_dir, "eval_scores")))
 
 
+def eval_loss_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss and accuracy per source file of the evaluated examples, to see which files need better data."""
+    scores = em.classify_scores(_t(spark, tables_dir, "eval_scores"), _t(spark, tables_dir, "runs")).where("problem is null")
+    current = current_records(_t(spark, tables_dir, "qa_records"), columns=["src_file"])
+    return em.loss_by_source_file(scores, _t(spark, tables_dir, "token_seqs"), current)
+
+
 # Reference SQL (DuckDB) for the queries above.
 def _resolved(kind: str, prefer: str) -> str:
     return f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_id, step ORDER BY ts DESC,
@@ -240,7 +254,8 @@ _ROW_SCORES = """(SELECT run_id, step, seq_id, len(label_ids) AS width,
     len(list_filter(label_ids, lambda x: x <> -100)) AS nt,
     coalesce(list_sum(list_transform(range(len(label_ids)),
       lambda i: CASE WHEN label_ids[i + 1] <> -100 THEN logprobs[i + 1] ELSE 0.0 END)), 0.0) AS s,
-    len(list_filter(range(len(label_ids)), lambda i: label_ids[i + 1] <> -100 AND label_ids[i + 1] = pred_ids[i + 1])) AS nc
+    len(list_filter(range(len(label_ids)), lambda i: label_ids[i + 1] <> -100 AND label_ids[i + 1] = pred_ids[i + 1])) AS nc,
+    len(list_filter(range(len(label_ids)), lambda i: label_ids[i + 1] <> -100 AND (logprobs[i + 1] > 0 OR isnan(logprobs[i + 1])))) AS n_bad
   FROM eval_scores
   WHERE label_ids IS NOT NULL AND pred_ids IS NOT NULL AND logprobs IS NOT NULL
     AND len(label_ids) = len(pred_ids) AND len(label_ids) = len(logprobs))"""
@@ -288,3 +303,19 @@ r AS (SELECT run_id, step, loss, i, loss AS smoothed FROM t WHERE i = 1
       UNION ALL
       SELECT t.run_id, t.step, t.loss, t.i, r.smoothed * 0.6 + t.loss * 0.4 FROM r JOIN t ON t.run_id = r.run_id AND t.i = r.i + 1)
 SELECT run_id, step, loss, smoothed FROM r"""
+
+HYPERPARAMETER_EFFECTS_SQL = f"""WITH b AS ({BEST_EVAL_SQL}),
+j AS (SELECT r.*, b.last_eval_loss AS v FROM b JOIN runs r ON r.run_id = b.run_id),
+s AS (SELECT *, 'learning_rate' AS setting, learning_rate::DOUBLE AS value FROM j
+      UNION ALL SELECT *, 'effective_batch', (batch_size * grad_accum)::DOUBLE FROM j
+      UNION ALL SELECT *, 'max_steps', max_steps::DOUBLE FROM j
+      UNION ALL SELECT *, 'num_epochs', num_epochs::DOUBLE FROM j WHERE num_epochs IS NOT NULL)
+SELECT dataset_tag, base_model, setting, value, count(*)::BIGINT AS n_runs, avg(v) AS mean_eval_loss, min(v) AS min_eval_loss,
+       arg_min(run_id, (v, run_id)) AS best_run_id
+FROM s GROUP BY dataset_tag, base_model, setting, value"""
+
+EVAL_LOSS_BY_SOURCE_SQL = f"""WITH {CURRENT_RECORDS_CTE}
+SELECT cur.src_file, count(DISTINCT cur.record_id)::BIGINT AS n_examples, sum(nt)::BIGINT AS n_tokens,
+       -sum(s) / sum(nt) AS loss, sum(nc) / sum(nt) AS accuracy
+FROM {_ROW_SCORES} x JOIN token_seqs t ON t.seq_id = x.seq_id JOIN cur ON cur.record_id = t.record_id
+WHERE nt > 0 AND n_bad = 0 AND x.run_id IN (SELECT run_id FROM runs) GROUP BY cur.src_file"""

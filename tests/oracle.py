@@ -5,7 +5,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["qa_records", "runs", "train_log", "token_seqs", "eval_scores", "prompts", "generations", "vocab"]
+TABLES = ["qa_records", "runs", "train_log", "token_seqs", "eval_scores", "prompts", "generations", "record_outputs", "vocab"]
 
 
 # DuckDB result types and the Spark types they stand for.
