@@ -27,6 +27,8 @@ from sftloom.llm import words
 from sftloom.sources.tables import read_table
 
 BUCKETS = 1 << 16
+# About this many labelled documents at most, chosen by a hash of their ids, shape the target model and the cut.
+MAX_LABELLED = 50_000
 
 # Letters become a or A, digits 0; a multi-byte character counts as a lower-case letter; the rest stay.
 SHAPE = np.arange(256, dtype=np.uint8)
@@ -110,11 +112,18 @@ def _best_cut(counts: list[tuple[int, int, int]]) -> float:
     return float(key[best] + 1 + key[min(best + 1, len(key) - 1)]) / 2  # midway to the next labelled key
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "quality") -> ImportanceModel:
-    """Models of target and raw text, counted over all documents, and the cut that the labels support."""
+def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "quality",
+                  max_labelled: int = MAX_LABELLED) -> ImportanceModel:
+    """Models of target and raw text and the cut that the labels support.
+
+    Raw text is counted over all documents. Labels are sampled down to about ``max_labelled``, so that they go to every
+    task and no text moves to meet its label.
+    """
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id"))
              .agg((F.min(label) > 0).alias("_good")))
-    joined = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(known, "_id", "left")
+    share = min(1.0, max_labelled / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    joined = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(known), "_id", "left")
     target, raw = _count_ngrams(joined.select("_text", F.coalesce("_good", F.lit(False)).alias("_target")))
     if not target.sum():
         return ImportanceModel(np.zeros(BUCKETS), -np.inf)

@@ -167,6 +167,8 @@ def test_quality_keeps_good_texts(spark):
     model = quality.train_quality(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"))
     kept = {r.doc_id: r.kept for r in quality.resample(docs, model).collect()}
     assert all(kept[i] == bool(i % 5) for i in range(300)) and kept[999]
+    sampled = quality.train_quality(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"), max_labelled=100)
+    assert sum(r.kept == bool(r.doc_id % 5) for r in quality.resample(docs.where("doc_id < 300"), sampled).collect()) > 290
     unlabelled = quality.train_quality(docs.select("doc_id", "text"), docs.limit(0).select("doc_id", "quality"))
     assert quality.resample(docs, unlabelled).where("not kept").count() == 0
 
