@@ -13,8 +13,8 @@ numbers. Two sets agree in a register about as often as they share elements.
 4. Linked classes form components.
 
 Defined results for unusual rows: null texts and texts without words have an empty set and link with nothing,
-not even with each other; a text of one to four words is one shingle; repeated rows are copies; rows without an
-id are never linked and are kept.
+not even with each other; a text of one to four words is one shingle; repeated rows are copies; texts that share an
+id are told apart; groups leave out rows without an id, and ``drop_near_copies`` places those after all others.
 """
 
 from __future__ import annotations
@@ -195,23 +195,22 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return members.repartition("family", "pair").sortWithinPartitions("family", "pair").mapInArrow(run, "a long, b long").where("a <> b")
+    once = members.repartition("family", "pair").dropDuplicates(["family", "pair", "id"])  # a repeated row is one member
+    return once.sortWithinPartitions("family", "pair").mapInArrow(run, "a long, b long").where("a <> b")
 
 
-def near_copy_groups(docs: DataFrame, percent: int = 85, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` of every row.
+def _groups(rows: DataFrame, percent: int) -> DataFrame:
+    """``_id, _t, n_shingles, _first`` of every row of ``_id, _t, _text``: with the least ``_id, _t`` of its group.
 
-    Texts of at least ``percent`` similarity are linked; ``component_id`` is the smallest id that links lead to,
-    and that document is the one ``kept``.
+    ``_t`` is the text's hash. Rows without an id or words have no ``_first``.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     folder = job_dir(spark, "near_duplicates")
-    rows = docs.select(F.col(doc_id).cast("long").alias("_id"), F.xxhash64(text).alias("_t"), F.col(text).alias("_text"))
     _classes(rows).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     usable = sketches.where("_id is not null and n_shingles > 0")
     classes = usable.groupBy("_a", "_b").agg(F.min(F.struct("_id", "_t")).alias("first"), F.min("registers").alias("registers"))
-    classes = classes.select("_a", "_b", F.col("first._id").alias("id"), F.col("first._t").alias("_t"), "registers")
+    classes = classes.withColumn("id", F.xxhash64("_a", "_b"))  # of the class, since several texts may have one document id
     bands = _bands(classes)
     leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
     families = connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
@@ -222,20 +221,36 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, text: str = "text", doc
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != F.col("block")),
         lambda i: F.least(i, F.col("block")) * F.col("blocks") + F.greatest(i, F.col("block"))))
     placed = (families.join(sizes, "root").withColumn("block", block).select(F.col("root").alias("family"), "id", F.explode(others).alias("pair"))
-              .join(classes.select("id", "_t", "registers"), "id"))
-    texts = rows.select(F.col("_id").alias("id"), "_t", "_text")
-    links = _links(placed.join(texts, ["id", "_t"]).select("family", "pair", "id", "registers", "_text"), percent)
+              .join(classes.select("id", "first._id", "first._t", "registers"), "id"))
+    links = _links(placed.join(rows, ["_id", "_t"]).select("family", "pair", "id", "registers", "_text"), percent)
     roots = connect(links)
-    named = classes.select("_a", "_b", "id").join(roots, "id", "left").select("_a", "_b", F.coalesce("root", "id").alias("_root"))
-    out = sketches.join(named, ["_a", "_b"], "left")
-    component = F.when((F.col("n_shingles") > 0) & F.col("_id").isNotNull(), F.col("_root")).otherwise(F.col("_id"))
-    return out.select(F.col("_id").alias("doc_id"), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("_id"), F.lit(True)).alias("kept"))
+    least = roots.join(classes.select("id", "first"), "id").groupBy("root").agg(F.min("first").alias("_least"))
+    named = classes.select("_a", "_b", "id", "first").join(roots.join(least, "root").select("id", "_least"), "id", "left")
+    out = sketches.join(named.select("_a", "_b", F.coalesce("_least", "first").alias("_first")), ["_a", "_b"], "left")
+    return out.select("_id", "_t", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("_id").isNotNull(), F.col("_first")).alias("_first"))
+
+
+def near_copy_groups(docs: DataFrame, percent: int = 85, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` of every row.
+
+    Texts of at least ``percent`` similarity are linked; ``component_id`` is the smallest id that links lead to,
+    and that document is the one ``kept``.
+    """
+    found = _groups(docs.select(F.col(doc_id).cast("long").alias("_id"), F.xxhash64(text).alias("_t"), F.col(text).alias("_text")), percent)
+    component = F.coalesce("_first._id", "_id")
+    return found.select(F.col("_id").alias("doc_id"), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("_id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id, and all documents without copies."""
-    gone = near_copy_groups(docs, percent, text, doc_id).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    """One row of every group of near copies, the one with the smallest id, and one of every document without copies.
+
+    Rows are told apart by id and text, so a repeated row stays once, and of several texts under one id only the
+    copies go.
+    """
+    keyed = docs.withColumns({"_near_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(2 ** 63 - 1)), "_near_t": F.xxhash64(text)})
+    found = _groups(keyed.select(F.col("_near_id").alias("_id"), F.col("_near_t").alias("_t"), F.col(text).alias("_text")), percent)
+    gone = found.where(F.col("_first") != F.struct("_id", "_t")).select(F.col("_id").alias("_near_id"), F.col("_t").alias("_near_t")).distinct()
+    return keyed.join(gone, ["_near_id", "_near_t"], "left_anti").dropDuplicates(["_near_id", "_near_t"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

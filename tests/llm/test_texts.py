@@ -98,6 +98,18 @@ def test_near_copies_equal_brute_force(docs):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(root)
 
 
+def test_repeated_rows_and_shared_ids_keep_their_text(spark):
+    copied, alone = prose(20, 90), prose(21, 90)
+    edited = " ".join([*alone.split()[:89], "changed"])
+    # Made-up ids: 2 is repeated, 7 stands on a copy of 1 and on a text of its own, which 9 nearly copies; two rows have none.
+    rows = [(1, copied), *[(2, prose(22, 90))] * 3, (7, copied), (7, alone), (9, edited), (None, copied), (None, prose(23, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = near_duplicates.drop_near_copies(docs)
+    whole = Counter([(1, copied), (2, prose(22, 90)), (7, alone), (None, prose(23, 90))])
+    assert Counter(map(tuple, left.collect())) == whole
+    assert Counter(map(tuple, repeated_text.drop_repeats(left).collect())) == whole
+
+
 def test_similarity_estimate_is_close():
     rng = np.random.default_rng(5)
     a = rng.integers(1, 1 << 62, 1000).astype(np.uint64)
