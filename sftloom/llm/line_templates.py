@@ -4,9 +4,9 @@ Lines are parsed as in a fixed-depth log-template tree: the path to a leaf is th
 leading words, and the template adds the remaining ones. Fields that vary, which are words with digits such as
 dates, numbers and versions, stand as one wildcard, so ``Page 3 of 12`` and ``Page 7 of 9`` are one template.
 
-Copies of a document are not boilerplate. Every document has a sketch (the least hash of its four-word
-sequences) that near copies mostly share, and a template must recur under several sketches, and under a fair
-share of its documents, before it counts.
+Copies of a document are not boilerplate. Texts of which some nine tenths agree form one family, found by bands of
+least hashes of their four-word sequences, and a template counts once for each family that holds it. Unrelated texts
+under a long common header stay apart, since all hashes of a band seldom lie in the header.
 
 Defined results for unusual rows: null texts stay null and empty ones empty; repeated rows lose the same lines
 and count as one document; lines of fewer than ``MIN_WORDS`` words stay; a document may be left with no text.
@@ -22,28 +22,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sftloom.llm import words
+from sftloom.llm.components import connect
 from sftloom.sources.tables import read_table
 
 MIN_WORDS = 3
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.2
 LEADING_WORDS = 3
+CELLS = 64
+BANDS = 48
+BAND_CELLS = 12
 
+_random = np.random.default_rng(5)
+_BAND_OF = np.stack([_random.choice(CELLS, BAND_CELLS, replace=False) for _ in range(BANDS)])
 
-def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every line of enough words: its text, its number there, its template; and each text's sketch."""
+
+def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every line of enough words: its text, its number there, its template."""
     data, offsets = words.text_bytes(texts)
     data = words.LOWER[data]
     starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
-    sketch = np.zeros(len(texts), np.uint64)
     if not len(starts):
-        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64), sketch
+        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64)
     hashes = words.hash_words(data, starts, ends)
     text = words.text_of(first)
-    grams, gram_text = words.ngrams(hashes, first, 4)
-    if len(grams):
-        begins = np.flatnonzero(np.append(True, gram_text[1:] != gram_text[:-1]))
-        sketch[gram_text[begins]] = np.minimum.reduceat(grams, begins)
     digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
     hashes = np.where(digits[ends] > digits[starts], np.uint64(0), hashes)
     newlines = np.append(0, np.cumsum(data == 10))
@@ -55,28 +56,59 @@ def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     leaf = words.combine(np.add.reduceat(np.where(place < LEADING_WORDS, placed, np.uint64(0)), begins), count.astype(np.uint64))
     template = words.combine(leaf, np.add.reduceat(placed, begins))
     enough = count >= MIN_WORDS
-    return text[begins][enough], line[begins][enough], template[enough], sketch
+    return text[begins][enough], line[begins][enough], template[enough]
+
+
+def _templates(docs: DataFrame) -> DataFrame:
+    """``line, template`` of every line, after the other columns of ``docs``, which has its texts in ``_text``."""
+    keys = [c for c in docs.columns if c != "_text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches, "_text"):
+            text, line, template = _line_templates(batch.column("_text"))
+            rows = batch.select(keys).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(line.astype(np.int32)), pa.array(template.view(np.int64))], [*keys, "line", "template"])
+
+    return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long"]))
 
 
-def _templates(docs: DataFrame, places: bool) -> DataFrame:
-    """Distinct ``template, sketch`` of each document, or with ``places`` ``a, b, line, template`` of every line."""
+def text_bands(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of four words or more, and a row of band hashes for each."""
+    data, offsets = words.text_bytes(texts)
+    data = words.LOWER[data]
+    starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
+    some = np.flatnonzero(np.diff(first) >= 4)
+    if not len(some):
+        return some, np.empty((0, BANDS), np.uint64)
+    grams, text = words.ngrams(words.hash_words(data, starts, ends), first, 4)
+    none = np.iinfo(np.uint64).max
+    least = np.full(len(texts) * CELLS, none)
+    np.minimum.at(least, text * CELLS + (grams % np.uint64(CELLS)).astype(np.int64), grams)
+    least = least.reshape(-1, CELLS)[some]
+    while (empty := least == none).any():  # an empty cell takes the hash of the next one that has any
+        least = np.where(empty, np.roll(least, -1, axis=1), least)
+    return some, np.stack([words.combine(np.full(len(some), i, np.uint64), *least[:, cells].T) for i, cells in enumerate(_BAND_OF)], axis=1)
+
+
+def _families(docs: DataFrame) -> DataFrame:
+    """``id, root`` for the ``_b`` of every text that is nearly another one: the least ``_b`` of its family."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
-            text, line, template, sketch = _line_templates(batch.column("_text"))
-            if places:
-                rows = batch.select(["_a", "_b"]).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(line.astype(np.int32)), pa.array(template.view(np.int64))], ["_a", "_b", "line", "template"])
-            else:
-                yield pa.RecordBatch.from_arrays([pa.array(template.view(np.int64)), pa.array(sketch[text].view(np.int64))], ["template", "sketch"])
+            some, keys = text_bands(batch.column("_text"))
+            ids = np.repeat(batch.column("_b").to_numpy()[some], BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
 
-    return docs.mapInArrow(run, "_a long, _b long, line int, template long" if places else "template long, sketch long")
+    bands = docs.mapInArrow(run, "band long, id long")
+    leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
+    return connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
 
-def recurring_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
-    """Templates that stand in at least ``min_documents`` unrelated documents: ``template, n_documents, n_lines``."""
-    pairs = _templates(docs.select(F.col(text).alias("_text")), places=False).groupBy("template", "sketch").agg(F.count(F.lit(1)).alias("n"))
-    counted = pairs.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents"), F.sum("n").alias("n_lines"))
-    return counted.where((F.col("n_documents") >= min_documents) & (F.col("n_documents") >= min_share * F.col("n_lines")))
+def recurring_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Templates that stand in at least ``min_documents`` unrelated documents: ``template, n_documents``."""
+    texts = docs.select(F.xxhash64(text).alias("_b"), F.col(text).alias("_text"))
+    held = _templates(texts).select("template", "_b").distinct()
+    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").select("template", F.coalesce("root", "_b").alias("root")).distinct()
+    return unrelated.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") >= min_documents)
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
@@ -84,7 +116,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number."""
     keyed = docs.withColumns({"_a": F.xxhash64(doc_id, text), "_b": F.xxhash64(text)})
     templates = recurring_templates(docs, text, min_documents).select("template")
-    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")), places=True)
+    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")))
     found = lines.join(templates, "template").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
     joined = keyed.join(found, ["_a", "_b"], "left").drop("_a", "_b")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")

@@ -153,6 +153,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(out[i] == t for i, t in copies) and out[200] is None and out[201] == ""
 
 
+def test_boilerplate_goes_among_copies_and_under_long_headers(spark):
+    footer, header, edited = "Subscribe to our letter", prose(30, 30), prose(31, 150).split()
+    copies = [(i, f"{prose(32, 40)}\n{footer}") for i in range(60)]
+    often = [(100 + i, "\n".join([prose(300 + i, 40), *[footer] * 6])) for i in range(8)]
+    headed = [(200 + i, f"{header}\n{prose(400 + i, 20)}") for i in range(12)]
+    near = []
+    for i in range(40):
+        words = [*edited[:3 * i], f"changed{'abcdefghij'[i % 10]}", *edited[3 * i + 1:]]
+        near.append((300 + i, "\n".join(" ".join(words[k:k + 30]) for k in range(0, 150, 30))))
+    docs = spark.createDataFrame([*copies, *often, *headed, *near], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert all(out[i] == t.split("\n")[0] for i, t in [*copies, *often])
+    assert all(out[i] == t.split("\n")[1] for i, t in headed)
+    assert all(out[i] == t for i, t in near)
+
+
 def test_licence_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under the apache license", "Licensed under CC BY-NC 4.0.", "cc", "by", None,
              "Copyright (c) 2020 Some One. All rights reserved.", "apache licence", "GNU General Public License. general public license"]
