@@ -9,7 +9,9 @@ least hashes of their four-word sequences, and a template counts once for each f
 under a long common header stay apart, since all hashes of a band seldom lie in the header.
 
 Defined results for unusual rows: null texts stay null and empty ones empty; repeated rows lose the same lines
-and count as one document; lines of fewer than ``MIN_WORDS`` words stay; a document may be left with no text.
+and count as one document; a line of fewer than ``FULL_WORDS`` words, which recurs by chance more easily, must stand in
+``min_documents`` times as many documents for each word that it lacks; lines without words stay; a document may be left
+with no text.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from sftloom.llm import words
 from sftloom.llm.components import connect
 from sftloom.sources.tables import read_table
 
-MIN_WORDS = 3
+FULL_WORDS = 3
 MIN_DOCUMENTS = 5
 LEADING_WORDS = 3
 CELLS = 64
@@ -36,13 +38,13 @@ _random = np.random.default_rng(5)
 _BAND_OF = np.stack([_random.choice(CELLS, BAND_CELLS, replace=False) for _ in range(BANDS)])
 
 
-def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every line of enough words: its text, its number there, its template."""
+def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every line with words: its text, its number there, its template, and how many words it lacks."""
     data, offsets = words.text_bytes(texts)
     data = words.LOWER[data]
     starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
     if not len(starts):
-        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64)
+        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64), np.empty(0, np.int64)
     hashes = words.hash_words(data, starts, ends)
     text = words.text_of(first)
     digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
@@ -55,21 +57,21 @@ def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     placed = words.mix(hashes ^ words.mix(place.astype(np.uint64)))
     leaf = words.combine(np.add.reduceat(np.where(place < LEADING_WORDS, placed, np.uint64(0)), begins), count.astype(np.uint64))
     template = words.combine(leaf, np.add.reduceat(placed, begins))
-    enough = count >= MIN_WORDS
-    return text[begins][enough], line[begins][enough], template[enough]
+    return text[begins], line[begins], template, np.maximum(FULL_WORDS - count, 0)
 
 
 def _templates(docs: DataFrame) -> DataFrame:
-    """``line, template`` of every line, after the other columns of ``docs``, which has its texts in ``_text``."""
+    """``line, template, lacks`` of every line, after the other columns of ``docs``, which has its texts in ``_text``."""
     keys = [c for c in docs.columns if c != "_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
-            text, line, template = _line_templates(batch.column("_text"))
+            text, line, template, lacks = _line_templates(batch.column("_text"))
             rows = batch.select(keys).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(line.astype(np.int32)), pa.array(template.view(np.int64))], [*keys, "line", "template"])
+            found = [pa.array(line.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(lacks.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*keys, "line", "template", "lacks"])
 
-    return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long"]))
+    return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long, lacks int"]))
 
 
 def text_bands(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +106,12 @@ def _families(docs: DataFrame) -> DataFrame:
 
 
 def recurring_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates that stand in at least ``min_documents`` unrelated documents: ``template, n_documents``."""
+    """Templates that stand in at least ``min_documents`` unrelated documents, short ones in more: ``template, n_documents``."""
     texts = docs.select(F.xxhash64(text).alias("_b"), F.col(text).alias("_text"))
-    held = _templates(texts).select("template", "_b").distinct()
-    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").select("template", F.coalesce("root", "_b").alias("root")).distinct()
-    return unrelated.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") >= min_documents)
+    held = _templates(texts).select("template", "lacks", "_b").distinct()
+    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").select("template", "lacks", F.coalesce("root", "_b").alias("root")).distinct()
+    counted = unrelated.groupBy("template", "lacks").agg(F.count(F.lit(1)).alias("n_documents"))
+    return counted.where(F.col("n_documents") >= F.pow(F.lit(min_documents), F.col("lacks") + 1)).drop("lacks")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
@@ -116,7 +119,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number."""
     keyed = docs.withColumns({"_a": F.xxhash64(doc_id, text), "_b": F.xxhash64(text)})
     templates = recurring_templates(docs, text, min_documents).select("template")
-    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")))
+    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text"))).drop("lacks")
     found = lines.join(templates, "template").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
     joined = keyed.join(found, ["_a", "_b"], "left").drop("_a", "_b")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")

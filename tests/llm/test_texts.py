@@ -169,6 +169,13 @@ def test_boilerplate_goes_among_copies_and_under_long_headers(spark):
     assert all(out[i] == t for i, t in near)
 
 
+def test_short_boilerplate_lines_go_when_they_recur_more(spark):
+    rows = [(i, "\n".join([prose(500 + i, 20), "Advertisement", *["Read more"] * (i < 30), *["Well then"] * (i < 20), *["Indeed"] * (i < 100)]))
+            for i in range(130)]
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == "\n".join(x for x in t.split("\n") if x not in ("Advertisement", "Read more")) for i, t in rows)
+
+
 def test_licence_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under the apache license", "Licensed under CC BY-NC 4.0.", "cc", "by", None,
              "Copyright (c) 2020 Some One. All rights reserved.", "apache licence", "GNU General Public License. general public license"]
