@@ -3,8 +3,8 @@
 A randomised edit embedding: a walk reads a text from the left and, at each step, writes the sign it stands on
 and then stays or moves on, as a random table shared by all texts decides. After an insertion or deletion two
 walks fall out of step, and the random waits soon bring them together again, so texts a few edits apart write
-nearly the same sequence. Each line starts its own walk at the next multiple of ``ALIGN`` steps, which lets
-all lines of a batch walk together and confines most edits to their line.
+nearly the same sequence. One walk reads a whole text, line ends included, so it also recovers from lines that are
+inserted or deleted; all texts of a batch walk together.
 
 A fingerprint keeps 65 to 128 samples of the written sequence (all of a short one), one from each of as many
 equal cells. The samples of cells twice as wide are among them, so texts of any lengths can be compared.
@@ -27,7 +27,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sftloom.llm import words
 
-ALIGN = 64
 SAMPLES = 128
 BAND_SAMPLES = 6
 BANDS = 24
@@ -46,8 +45,8 @@ BAND_CELLS = np.stack([_random.choice(SAMPLES // 2, BAND_SAMPLES, replace=False)
 
 
 def _walk(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each byte, the step at which the walk of its line leaves it."""
-    order = np.argsort(starts - ends, kind="stable")  # the longest line first
+    """For each byte, the step at which the walk of its text leaves it."""
+    order = np.argsort(starts - ends, kind="stable")  # the longest text first
     at, length = starts[order], (ends - starts)[order]
     steps, leave = np.zeros(len(at), np.int64), np.empty(len(data), np.int64)
     still = len(at) - np.searchsorted(length[::-1], np.arange(int(length[0]) if len(length) else 0), side="right")
@@ -73,19 +72,13 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     data, offsets = words.text_bytes(texts)
     if not len(data):
         return ["0:"] * len(texts)
-    newline = data == 10
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:] = newline
-    begins[offsets] = True
-    starts = np.flatnonzero(begins[:len(data)])
-    ends = np.append(starts[1:], len(data))
+    some = np.diff(offsets) > 0
+    starts, ends = offsets[:-1][some], offsets[1:][some]
     leave = _walk(data, starts, ends)
-    padded = -(-leave[ends - 1] // ALIGN) * ALIGN
-    base = np.append(0, np.cumsum(padded))
+    base = np.append(0, np.cumsum(leave[ends - 1]))
     leave += np.repeat(base[:-1], ends - starts)
-    leave[ends - 1] = base[1:]  # a walk waits on its last sign for the next line
     two, three = np.append(data[1:], 0), np.append(data[2:], [0, 0])[:len(data)]
-    last = offsets[1:][np.diff(offsets) > 0] - 1  # nothing of the next text counts
+    last = ends - 1  # nothing of the next text counts
     two[last] = three[last] = three[np.maximum(last - 1, 0)] = 0
     grams = (data.astype(np.uint32) * 0x01000193 ^ two) * np.uint32(0x01000193) ^ three
     signs = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)

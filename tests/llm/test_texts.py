@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -216,6 +217,14 @@ def test_fingerprints_follow_edits(spark, docs):
     assert (1, 0) in {(r.doc_id, r.near_id) for r in fingerprints.near_copies(table).collect()}
 
 
+def test_fingerprints_recover_from_an_inserted_line():
+    texts = ["\n".join(prose(1000 * i + k, 12) for k in range(400)) for i in range(1, 9)]
+    own = fingerprints.fingerprints_of(pa.array(texts))
+    longer = fingerprints.fingerprints_of(pa.array(["A new line\n" + t for t in texts]))
+    assert np.median([fingerprints.compare(a, b)[0] for a, b in zip(own, longer)]) > 0.6
+    assert max(fingerprints.compare(a, b)[0] for a, b in zip(own, own[1:])) < 0.1
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-300, 300, 8).tolist()) for i in range(300)] + [(300 + i, [50] * 8) for i in range(20)]
