@@ -210,7 +210,9 @@ def _groups(rows: DataFrame, percent: int) -> DataFrame:
     sketches = spark.read.parquet(f"{folder}/sketches")
     usable = sketches.where("_id is not null and n_shingles > 0")
     classes = usable.groupBy("_a", "_b").agg(F.min(F.struct("_id", "_t")).alias("first"), F.min("registers").alias("registers"))
-    classes = classes.withColumn("id", F.xxhash64("_a", "_b"))  # of the class, since several texts may have one document id
+    # The id is that of the class, since several texts may have one document id.
+    classes.withColumn("id", F.xxhash64("_a", "_b")).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     bands = _bands(classes)
     leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
     families = connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
