@@ -17,7 +17,8 @@ from sftloom.functions.templates import format_human_assistant, format_inst, for
 from sftloom.operators.latest import current_records
 from sftloom.operators.ordering import assign_split, train_eval_split
 from sftloom.operators.records import check_record_keys, drop_incomplete, is_complete, select_qa
-from sftloom.sources.json_files import describe_dataset, publish_splits, read_json_array, read_jsonl_splits, write_jsonl_splits
+from sftloom.sources.json_arrays import read_json_array
+from sftloom.sources.json_files import describe_dataset, publish_splits, read_jsonl_splits, write_jsonl_splits
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 from sftloom.plans.sql_common import SPLIT_CTE

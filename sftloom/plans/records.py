@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sftloom.operators import records as ops
 from sftloom.operators.latest import current_records, records_as_of
 from sftloom.sources.current_table import merge_loads, read_current
-from sftloom.sources.json_files import read_json_array
+from sftloom.sources.json_arrays import read_json_array
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 from sftloom.plans.sql_common import CURRENT_RECORDS_CTE

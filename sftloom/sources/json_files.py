@@ -1,52 +1,11 @@
-"""JSON-array source files and JSON Lines datasets.
-
-A JSON array file cannot be split, so each file is read by one task; scale
-comes from many files. Malformed input fails the job instead of silently
-turning a whole file into one null row.
-"""
+"""JSON Lines datasets: reading, writing, publishing and describing them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
-
-QA_SOURCE_SCHEMA = StructType([StructField("Question", StringType()), StructField("Response", StringType()),
-                               StructField("Reasoning", StringType())])
-
-
-def read_json_array(spark: SparkSession, paths, schema: StructType = QA_SOURCE_SCHEMA, raw: bool = False) -> DataFrame:
-    """One row per element of JSON-array files: ``src_file, idx, <schema fields>``.
-
-    Fields are read by exact-case key; absent keys and JSON nulls give null, and
-    non-string values arrive as their JSON text. With ``raw`` the rows are
-    ``src_file, idx, json`` with each element's JSON text, for checks of key
-    presence. A missing file, a truncated array, anything beside one array, or an
-    element that is not an object raises an error. Files of no bytes give no rows,
-    since Spark's file sources skip them.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    files = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("src_file"), F.col("value")))
-    # Inside an object, with a mark after it, the parser must read the file's text to its end as one value.
-    wrapped = F.concat(F.lit('{"elements":'), F.col("value"), F.lit(',"end":1}'))
-
-    def parsed_as(element: DataType) -> Column:
-        whole = StructType([StructField("elements", ArrayType(element)), StructField("end", IntegerType())])
-        return F.from_json(wrapped, whole, {"mode": "FAILFAST"})
-
-    read = files.select("src_file", parsed_as(schema).alias("r"), *([parsed_as(StringType())["elements"].alias("texts")] if raw else []))
-    complete = F.col("r.elements").isNotNull() & F.coalesce(F.col("r.end") == 1, F.lit(False))
-    elements = F.when(complete, F.arrays_zip(F.col("r.elements").alias("r"), F.col("texts").alias("json")) if raw
-                      else F.transform("r.elements", lambda r: F.struct(r.alias("r")))).otherwise(
-        F.raise_error(F.concat(F.lit("not a single JSON array: "), F.col("src_file"))))
-    rows = read.select("src_file", F.posexplode(elements).alias("idx", "e"))
-    one = F.when(F.col("e.r").isNotNull(), F.col("e.json" if raw else "e.r")).otherwise(
-        F.raise_error(F.concat(F.lit("JSON array element is not an object in "), F.col("src_file"), F.lit(" at index "), F.col("idx").cast("string"))))
-    found = rows.select("src_file", F.col("idx").cast("long").alias("idx"), one.alias("json" if raw else "r"))
-    return found if raw else found.select("src_file", "idx", *[F.col(f"r.`{f.name}`").alias(f.name.lower()) for f in schema.fields])
 
 
 def read_jsonl_splits(spark: SparkSession, paths: Mapping[str, str], schema=None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from sftloom.functions.templates import format_human_assistant, format_inst, format_prompt
 from sftloom.operators import ordering as O
 from sftloom.operators import records as R
-from sftloom.sources.json_files import read_json_array
+from sftloom.sources.json_arrays import read_json_array
 
 # Made-up records for the test, including odd values.
 RECORDS = [

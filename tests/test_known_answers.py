@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sftloom.operators import records, training_log
-from sftloom.sources.json_files import read_json_array
+from sftloom.sources.json_arrays import read_json_array
 
 LOG = "run_id long, step long, ts timestamp, kind string, epoch double, loss double, learning_rate double, grad_norm double, mean_token_accuracy double, eval_loss double"
 
