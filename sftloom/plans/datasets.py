@@ -13,8 +13,9 @@ from sftloom.operators.records import drop_incomplete
 from sftloom.plans.prepare import current_qa, eval_prompt_set
 from sftloom.plans.sql_common import CURRENT_RECORDS_CTE, SPLIT_CTE
 from sftloom.sources.json_files import write_jsonl_splits
+from sftloom.sources.split_ledger import add_to_splits
 from sftloom.sources.storage import job_dir
-from sftloom.sources.tables import read_table
+from sftloom.sources.tables import exists, read_table
 
 
 def eval_generation_pairs(spark: SparkSession, tables_dir: str, model: str = "sft-adapter-a", baseline: str = "base") -> DataFrame:
@@ -62,18 +63,23 @@ def build_token_datasets(spark: SparkSession, tables_dir: str, tokenizer: str =
 
 
 def extend_prepared_dataset(spark: SparkSession, tables_dir: str, cutoff: str = "2026-04-01T00:00:00Z", test_size: float = 0.1,
-                            seed=42, out_dir: str | None = None) -> DataFrame:
-    """The prepared dataset with later loads, every record loaded by ``cutoff`` keeping the split it had then.
+                            seed=42, out_dir: str | None = None, ledger: str | None = None, load_id: str = "extension") -> DataFrame:
+    """The prepared dataset with later loads, every record that had a split keeping it.
 
-    Records that came later are split among themselves. ``train.jsonl`` and ``eval.jsonl`` are written anew.
+    The split of each record stands in ``ledger``. Pass the same one, with a ``load_id`` of its own, to each further
+    extension. A new ledger first gets the records loaded by ``cutoff``, as the preparation splits them. Records that
+    it lacks are split among themselves. ``train.jsonl`` and ``eval.jsonl`` are written anew.
     """
     out_dir = out_dir or job_dir(spark, "extend_prepared_dataset")
+    ledger = ledger or f"{out_dir}/splits"
     current = current_records(read_table(spark, tables_dir, "qa_records"), with_load_stats=True, columns=["question", "response"])
     (current.select("record_id", "question", "response", (F.col("first_ingested_at") > F.lit(cutoff).cast("timestamp")).alias("is_new"))
      .write.mode("overwrite").parquet(f"{out_dir}/records"))
     records = spark.read.parquet(f"{out_dir}/records")
-    old, new = (assign_split(part, ["record_id"], test_size, seed, check=False) for part in (records.where("not is_new"), records.where("is_new")))
-    split = old.union(new)
+    if not exists(spark, f"{ledger}/load=prepared/_SUCCESS"):
+        add_to_splits(records.where("not is_new"), ledger, "prepared", test_size=test_size, seed=seed)
+    splits = add_to_splits(records, ledger, load_id, test_size=test_size, seed=seed)
+    split = records.join(splits.select("record_id", "split"), "record_id")
     if not split.where("split = 'train'").head(1):
         raise ValueError("train split would be empty")
     examples = drop_incomplete(split).select("record_id", "split", "is_new", format_inst(F.col("question"), F.col("response")).alias("text"))

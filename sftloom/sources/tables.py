@@ -15,11 +15,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything stands at ``path``, on any Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder stands at ``path``, on any Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return exists(spark, path) and p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,7 +35,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     named ``<name>-*.parquet``, since the file source needs a folder.
     """
     path = table_path(tables_dir, name)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         reader = spark.readStream.schema(spark.read.parquet(path).schema)
         target = path
     else:
