@@ -17,19 +17,22 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.resource import ResourceProfile
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from sftloom.functions import arrays as A
 from sftloom.functions.templates import INST_CLOSE, INST_OPEN, format_prompt
 from sftloom.operators.latest import latest_per_key
+from sftloom.operators.ordering import rank_by_seeded_hash
 from sftloom.operators.tokenizer import TokenizerSpec, decode_ids, encode_texts
 
 # UDF closures built here carry this module's code, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULTS = {"max_new_tokens": 200, "temperature": 0.7, "top_p": 0.9, "top_k": 50}
+SETTINGS = [*DEFAULTS, "do_sample"]
 EOS_ID = 2
 
 
@@ -44,6 +47,26 @@ def prepared_requests(prompts: DataFrame) -> DataFrame:
         "do_sample")
 
 
+def open_requests(prompts: DataFrame, generations: DataFrame, model_tag: str) -> DataFrame:
+    """The prepared requests that a model has not answered yet, with the number of their next ``attempt``."""
+    ok = (F.col("model_tag") == model_tag) & (F.col("status") == "ok") & F.col("output_ids").isNotNull()
+    tried = generations.groupBy("request_id").agg(F.max("attempt").alias("last"), F.coalesce(F.max(ok), F.lit(False)).alias("answered"))
+    requests = prepared_requests(prompts).join(tried, "request_id", "left").where(~F.coalesce("answered", F.lit(False)))
+    return requests.withColumn("attempt", F.coalesce(F.col("last"), F.lit(0)).cast("long") + 1).drop("last", "answered")
+
+
+def batch_by_settings(requests: DataFrame, batch_size: int, seed=42) -> DataFrame:
+    """Adds ``batch_id`` and ``slot``: full batches of requests that agree in all settings, one short batch for each kind.
+
+    Most requests share the default settings, so they are ranked within ranges of a hash. A batch is named after its
+    smallest request.
+    """
+    ranked = rank_by_seeded_hash(requests.select("request_id", *SETTINGS), ["request_id"], seed, SETTINGS, few_groups=False)
+    ranked = ranked.withColumn("at", F.col("rank") - 1).withColumn("batch", F.floor(F.col("at") / batch_size))
+    named = ranked.withColumn("batch_id", F.min("request_id").over(Window.partitionBy(*SETTINGS, "batch")))
+    return requests.join(named.select("request_id", "batch_id", (F.col("at") % batch_size).cast("int").alias("slot")), "request_id")
+
+
 def final_generations(generations: DataFrame, prompts: DataFrame) -> DataFrame:
     """Per known request, its final successful output: highest attempt, then latest finish, then greatest ids."""
     ok = generations.where((F.col("status") == "ok") & F.col("output_ids").isNotNull())
@@ -130,25 +153,6 @@ def row_seed(seed: int, key) -> int:
     return int.from_bytes(hashlib.md5(f"{seed}:{key}".encode()).digest()[:8], "big") & ((1 << 63) - 1)
 
 
-class PromptEchoModel:
-    """A dry-run model that answers with its own prompt: left padding is removed, then EOS follows.
-
-    It exercises the whole generation path (tokenize, truncate, pad, strip,
-    stop, decode) without model weights.
-    """
-
-    def __init__(self, eos_id: int):
-        self.eos_id = eos_id
-
-    def generate(self, input_ids: np.ndarray, attention_mask: np.ndarray, settings: list[dict],
-                 seeds: list[int]) -> list[list[int]]:
-        outs = []
-        for ids, mask, s in zip(input_ids, attention_mask, settings):
-            new = [int(x) for x, m in zip(ids, mask) if m] + [self.eos_id]
-            outs.append([int(x) for x in ids] + new[: int(s["max_new_tokens"])])
-        return outs
-
-
 GENERATION_FIELDS = [StructField("answer", StringType()), StructField("n_new_tokens", IntegerType()),
                      StructField("n_prompt_tokens", IntegerType()), StructField("was_truncated", BooleanType())]
 
@@ -156,7 +160,8 @@ GENERATION_FIELDS = [StructField("answer", StringType()), StructField("n_new_tok
 def generate_answers(df: DataFrame, id_cols: Sequence[str], question_col: str, tokenizer: TokenizerSpec,
                      model_factory: Callable[[], object], max_length: int = 1024, batch_size: int = 8,
                      seed: int = 42, settings_defaults: dict | None = None,
-                     partitions: int | None = None, group_by_length: bool = True) -> DataFrame:
+                     partitions: int | None = None, group_by_length: bool = True,
+                     profile: ResourceProfile | None = None) -> DataFrame:
     """Answers every question with the user's model: prompt, tokenize, truncate, left-pad, generate, strip, decode.
 
     ``model_factory()`` is called once per task and must return an object whose
@@ -169,6 +174,7 @@ def generate_answers(df: DataFrame, id_cols: Sequence[str], question_col: str, t
     ids first; generation costs far more per row than the shuffle of the requests.
     ``group_by_length`` sorts each partition by question length, so batches
     hold prompts of similar width and waste less padding; answers do not change.
+    ``profile`` asks for resources for this stage alone, such as one GPU a task.
     """
     defaults = {**DEFAULTS, "do_sample": True, **(settings_defaults or {})}
     setting_cols = [c for c in ("max_new_tokens", "temperature", "top_p", "top_k", "do_sample") if c in df.columns]
@@ -226,4 +232,4 @@ def generate_answers(df: DataFrame, id_cols: Sequence[str], question_col: str, t
                 chunk["was_truncated"] = pd.array(truncated, dtype="boolean")
                 yield chunk
 
-    return base.mapInPandas(run, schema)
+    return base.mapInPandas(run, schema, profile=profile)

@@ -35,7 +35,7 @@ def seeded_hash(seed, id_cols: Sequence[str], salt_cols: Sequence[str] = ()) ->
 
 
 def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence[Column], group_cols: Sequence[str],
-                     rank_col: str, size_col: str | None, weight: Column | None = None) -> DataFrame:
+                     rank_col: str, size_col: str | None, weight: Column | None = None, few_groups: bool = True) -> DataFrame:
     keyed = df.withColumn("_bucket", bucket)
     measure = F.sum(weight) if weight is not None else F.count(F.lit(1))
     counts = keyed.groupBy(*group_cols, "_bucket").agg(measure.alias("_cnt"))
@@ -51,25 +51,26 @@ def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence[Column], gro
         local = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, -1))
         local = F.coalesce(local, F.lit(0))
     ranked = keyed.withColumn("_local", local)
-    # One row per group and bucket: bounded by the bucket count, never by the data.
-    out = ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"])
+    # One row per group and bucket: with few groups bounded by the bucket count, never by the data. Otherwise the
+    # offsets are joined by the keys that the ranks are partitioned by already.
+    out = ranked.join(F.broadcast(offsets) if few_groups else offsets, [*group_cols, "_bucket"])
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long")).drop("_bucket", "_offset", "_local")
 
 
 def rank_by_seeded_hash(df: DataFrame, id_cols: Sequence[str], seed, group_cols: Sequence[str] = (),
                         rank_col: str = "rank", size_col: str | None = None,
-                        bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+                        bucket_digits: int = DEFAULT_BUCKET_DIGITS, few_groups: bool = True) -> DataFrame:
     """Adds ``rank_col``: 1..n within each ``group_cols`` group, in ``md5(seed:group:id)`` order.
 
     ``id_cols`` must be unique and non-null within a group. ``size_col`` adds the
     group's row count. Raise ``bucket_digits`` (4 gives 65,536 buckets) when
-    groups hold billions of rows.
+    groups hold billions of rows. Unset ``few_groups`` where the number of groups may grow with the data.
     """
     h = seeded_hash(seed, id_cols, group_cols)
     with_h = df.withColumn("_h", h)
     bucket = F.conv(F.substring("_h", 1, bucket_digits), 16, 10).cast("int")
     order = [F.col("_h")] + [F.col(c) for c in id_cols]
-    return _rank_in_buckets(with_h, bucket, order, group_cols, rank_col, size_col).drop("_h")
+    return _rank_in_buckets(with_h, bucket, order, group_cols, rank_col, size_col, few_groups=few_groups).drop("_h")
 
 
 def _bisect(value: Column, bounds: list, lo: int, hi: int) -> Column:

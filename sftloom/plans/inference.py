@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import functools
+import uuid
 from collections.abc import Callable
 
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from sftloom.operators import inference as I
 from sftloom.operators.tokenizer import TokenizerSpec, default_tokenizer_spec
 from sftloom.operators.tokens import decode_with_vocab
 from sftloom.sources.storage import job_dir
-from sftloom.sources.tables import read_table
+from sftloom.sources.tables import exists, read_table
 
 
 def _t(spark, tables_dir, name):
@@ -74,20 +75,35 @@ def prompt_truncation_check(spark: SparkSession, tables_dir: str, tokenizer: Tok
     return counted.where(F.col("n_cut_tokens") > 0).select("request_id", "n_prompt_tokens", "n_cut_tokens")
 
 
-def batch_generate_answers(spark: SparkSession, tables_dir: str, tokenizer: TokenizerSpec | None = None,
-                           model_factory: Callable[[], object] | None = None, batch_size: int = 8) -> DataFrame:
+def batch_generate_answers(spark: SparkSession, tables_dir: str, model_factory: Callable[[], object], tokenizer: TokenizerSpec | None = None,
+                           batch_size: int = 8, answers_dir: str | None = None, parts: int = 1, profile: ResourceProfile | None = None) -> DataFrame:
     """Answers every request with the given model and its per-request settings.
 
-    Without a model this runs the dry-run echo model, which checks the path
-    end to end without weights.
+    Answers are kept in ``answers_dir``. The requests are answered in ``parts``, each kept as soon as it is done; a run
+    that stopped, or one with new requests, answers only those that have no answer there. Use one folder for each model.
+    ``profile`` asks for resources for the generating stage alone, such as one GPU a task.
     """
     spec = tokenizer or default_tokenizer_spec()
-    factory = model_factory or functools.partial(I.PromptEchoModel, spec.eos_id)
+    answers_dir = answers_dir or f"{job_dir(spark, 'batch_generate_answers')}/answers"
     prompts = _t(spark, tables_dir, "prompts")
-    settings = prompts.select("request_id", "question", "do_sample",
-                              *[F.coalesce(c, F.lit(v)).alias(c) for c, v in I.DEFAULTS.items()])
-    return I.generate_answers(settings, ["request_id"], "question", spec, factory, batch_size=batch_size,
-                              partitions=spark.sparkContext.defaultParallelism)
+    requests = prompts.select("request_id", "question", "do_sample", *[F.coalesce(c, F.lit(v)).alias(c) for c, v in I.DEFAULTS.items()])
+    for part in range(parts):
+        open_ones = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(parts)) == part)
+        if exists(spark, answers_dir):
+            # With its schema given, the folder of a run that stopped before its first answer reads as empty.
+            answered = spark.read.schema(open_ones.select("request_id").schema).parquet(f"{answers_dir}/*")
+            open_ones = open_ones.join(answered, "request_id", "left_anti")
+        answers = I.generate_answers(open_ones, ["request_id"], "question", spec, model_factory, batch_size=batch_size,
+                                     partitions=spark.sparkContext.defaultParallelism, profile=profile)
+        answers.write.parquet(f"{answers_dir}/{uuid.uuid4().hex}")
+    return spark.read.parquet(f"{answers_dir}/*")
+
+
+def resume_generation_run(spark: SparkSession, tables_dir: str, model: str = "sft-adapter-b", batch_size: int = 16) -> DataFrame:
+    """The requests that a model has not answered yet, in batches that agree in all settings, as one model call takes them."""
+    requests = I.open_requests(_t(spark, tables_dir, "prompts"), _t(spark, tables_dir, "generations"), model)
+    return I.batch_by_settings(requests, batch_size).select(
+        "request_id", "attempt", "prompt", "max_new_tokens", "temperature", "top_p", "top_k", "do_sample", "batch_id", "slot")
 
 
 # Reference SQL (DuckDB) for the queries above.

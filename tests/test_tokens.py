@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from sftloom.functions import arrays as A
 from sftloom.operators import tokens as T
-from sftloom.operators.inference import PromptEchoModel, generate_answers
+from sftloom.operators.inference import generate_answers
 from sftloom.operators.tokenizer import decode_tokens, default_tokenizer_spec, tokenize
 from sftloom.plans import inference as inf
 from sftloom.plans import tokens as tk
 from sftloom.plans import training as tr
+from tests.echo_model import PromptEchoModel
 
 
 def test_truncate(spark):
@@ -180,7 +181,8 @@ def test_echo_generation_returns_the_prompt(spark):
 
 
 def test_batch_generate_answers_query(spark, sf001):
-    rows = inf.batch_generate_answers(spark, sf001).collect()
+    spec = default_tokenizer_spec()
+    rows = inf.batch_generate_answers(spark, sf001, lambda: PromptEchoModel(spec.eos_id)).collect()
     questions = {r["request_id"]: r["question"] for r in pq.read_table(f"{sf001}/prompts.parquet").to_pylist()}
     assert {r.request_id for r in rows} == set(questions)
     for r in rows:
