@@ -25,8 +25,10 @@ from sftloom.plans.inference import DECODE_GENERATIONS_SQL
 from sftloom.sources.changelog import read_latest, write_batch
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import stream_table
+from sftloom.streaming.run_monitor import OUTPUT, RunMonitor
 from sftloom.streaming.runner import run_stream
 
+
 @dataclass
 class StreamJob:
     """A streaming query with its sink and checkpoint, and a reader of the table it maintains."""
@@ -35,15 +37,17 @@ class StreamJob:
     sink: Callable[[DataFrame, int], None]
     checkpoint: str
     read: Callable[[], DataFrame]
+    # Whether the job looks up its state by key, which needs the RocksDB state store.
+    keyed_state: bool = False
 
     def run(self) -> DataFrame:
         """Processes everything available, stops, and returns the maintained table."""
-        run_stream(self.stream, self.sink, self.checkpoint)
+        run_stream(self.stream, self.sink, self.checkpoint, keyed_state=self.keyed_state)
         return self.read()
 
     def start(self, processing_time: str = "1 minute", name: str | None = None) -> StreamingQuery:
         """Starts the query continuously; :meth:`read` gives the table as it stands."""
-        return run_stream(self.stream, self.sink, self.checkpoint, processing_time=processing_time, name=name)
+        return run_stream(self.stream, self.sink, self.checkpoint, processing_time=processing_time, name=name, keyed_state=self.keyed_state)
 
 
 INTAKE_SCHEMA = StructType([StructField("record_id", LongType()), StructField("ingested_at", TimestampType()),
@@ -80,51 +84,20 @@ def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
 MONITOR_SCHEMA = StructType([StructField("run_id", LongType()), StructField("last_step", LongType()),
                              StructField("last_loss", DoubleType()), StructField("last_eval_step", LongType()),
                              StructField("last_eval_loss", DoubleType()), StructField("overfit_alert", BooleanType())])
-# Partitions of the resolved log by run, so a micro-batch rereads only the runs it touched.
-RUN_BUCKETS = 16
-RESOLVED_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step", LongType()),
-                              StructField("kind", StringType()), StructField("ts", TimestampType()),
-                              StructField("loss", DoubleType()), StructField("eval_loss", DoubleType())])
-
-
-def run_summaries(resolved: DataFrame) -> DataFrame:
-    """Latest progress, losses and overfit alert per run from resolved log entries."""
-    loss, ev = tl.value("loss"), tl.value("eval_loss")
-    is_train, is_eval = F.col("kind") == "train", F.col("kind") == "eval"
-    train_loss_step = F.when(is_train & loss.isNotNull(), F.col("step"))
-    eval_loss_step = F.when(is_eval & ev.isNotNull(), F.col("step"))
-    progress = resolved.groupBy("run_id").agg(
-        F.max(F.when(is_train, F.col("step"))).alias("last_step"),
-        F.max_by(loss, train_loss_step).alias("last_loss"),
-        F.max(eval_loss_step).alias("last_eval_step"),
-        F.max_by(ev, eval_loss_step).alias("last_eval_loss"))
-    alerts = tl.overfit_report(resolved, resolved=True).groupBy("run_id").agg(F.max("overfit").alias("_alert"))
-    return progress.join(alerts, "run_id", "left").select(
-        "run_id", "last_step", "last_loss", "last_eval_step", "last_eval_loss",
-        F.coalesce("_alert", F.lit(False)).alias("overfit_alert"))
 
 
 def training_monitor(spark: SparkSession, log: DataFrame, out_dir: str) -> StreamJob:
-    """Follows training logs: resolves restarts in state, then refreshes the summary of every run a batch touched."""
+    """Follows training logs: each batch updates what is remembered of the runs it touches, and their summaries."""
     metric = F.when(F.col("kind") == "train", tl.value("loss")).otherwise(tl.value("eval_loss"))
-    resolved = log.groupBy("run_id", "step", "kind").agg(
-        F.max(F.struct(F.col("ts"), metric.alias("m"), F.col("loss"), F.col("eval_loss"))).alias("v"))
+    entries = log.select("run_id", "step", "kind", F.unix_micros("ts").alias("ts"), metric.alias("metric"))
+    summaries = entries.groupBy("run_id").transformWithStateInPandas(RunMonitor(), OUTPUT, "update", "none")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "step", "kind", "v.ts", "v.loss", "v.eval_loss",
-                            F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).alias("_rb")).persist()
-        write_batch(rows.repartition("_rb"), f"{out_dir}/resolved", batch_id, partition_by=["_rb"])
-        touched = rows.select("run_id", "_rb").distinct()
-        # At most RUN_BUCKETS ids: only the partitions of touched runs are read back.
-        buckets = [r[0] for r in touched.select("_rb").distinct().collect()]
-        entries = read_latest(spark, f"{out_dir}/resolved", ["run_id", "step", "kind"], RESOLVED_SCHEMA,
-                              where=F.col("_rb").isin(buckets))
-        summary = run_summaries(entries.join(touched.select("run_id"), "run_id", "left_semi"))
-        write_batch(summary, f"{out_dir}/summary", batch_id)
-        rows.unpersist()
-
-    return StreamJob(resolved, sink, f"{out_dir}/checkpoint",
-                     lambda: read_latest(spark, f"{out_dir}/summary", ["run_id"], MONITOR_SCHEMA))
+        missing = [F.when(~F.isnan(c), F.col(c)).alias(c) if c in ("last_loss", "last_eval_loss") else F.col(c) for c in batch.columns]
+        write_batch(batch.select(missing), f"{out_dir}/summary", batch_id)
+
+    return StreamJob(summaries, sink, f"{out_dir}/checkpoint",
+                     lambda: read_latest(spark, f"{out_dir}/summary", ["run_id"], MONITOR_SCHEMA), keyed_state=True)
 
 
 ANSWER_SCHEMA = StructType([StructField("request_id", LongType()), StructField("attempt", IntegerType()),

@@ -70,3 +70,25 @@ def test_a_table_folder_is_watched_for_new_files(spark, sf001, scratch):
     S.stream_eval_loss(spark, f"{scratch}/tables", out_dir=out)
     pq.write_table(rows.slice(half), f"{table}/part-1.parquet")
     assert_same(S.stream_eval_loss(spark, f"{scratch}/tables", out_dir=out), sf001, S.EVAL_LOSS_STREAM_SQL)
+
+
+def test_the_monitor_follows_corrections_without_reading_its_history(spark, scratch):
+    schema = "run_id long, step long, ts timestamp, kind string, loss double, eval_loss double"
+    # Made-up log entries: (step, seconds, kind, metric), one list for each batch, and the summary after it.
+    nan = float("nan")
+    batches = [
+        ([(0, 0, "eval", 5.0)], (None, None, 0, 5.0, False)),
+        ([(10, 0, "train", 3.0), (10, 1, "eval", 2.0), (20, 2, "train", 2.0)], (20, 2.0, 10, 2.0, False)),
+        ([(20, 3, "eval", 2.5)], (20, 2.0, 20, 2.5, True)),
+        ([(20, 4, "eval", 1.5), (30, 5, "train", nan)], (30, 2.0, 20, 1.5, False)),
+        ([(20, 4, "eval", 1.75), (20, 1, "eval", 9.0)], (30, 2.0, 20, 1.75, False)),
+        ([(20, 9, "train", None)], (30, 3.0, 20, 1.75, False)),
+        ([(10, 9, "train", None), (20, 9, "eval", nan)], (30, None, 10, 2.0, False)),
+    ]
+    for entries, want in batches:
+        rows = [(1, step, kind, ts, *((m, None) if kind == "train" else (None, m))) for step, ts, kind, m in entries]
+        (spark.createDataFrame(rows, "run_id long, step long, kind string, s long, loss double, eval_loss double")
+         .selectExpr("run_id", "step", "timestamp_seconds(s) as ts", "kind", "loss", "eval_loss").coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        got = S.training_monitor(spark, spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/out").run().first()
+        assert tuple(got) == (1, *want)
+    assert not os.path.exists(f"{scratch}/out/resolved")
