@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sftloom.functions import arrays as A
@@ -13,6 +13,7 @@ from sftloom.operators import tokens as T
 from sftloom.operators.latest import current_records
 from sftloom.operators.tokenizer import TokenizerSpec, default_tokenizer_spec, tokenize
 from sftloom.plans.prepare import prepare_examples
+from sftloom.sources.encodings import encode_with_store
 from sftloom.sources.tables import read_table
 
 TRAIN_TOKENIZER = "bpe8k-a"
@@ -89,6 +90,25 @@ def build_training_batches(spark: SparkSession, tables_dir: str, run_id: int | N
                          "input_ids", "attention_mask", "labels")
 
 
+def length_grouped_batches(spark: SparkSession, tables_dir: str, batch_size: int = 2, grad_accum: int = 4, max_length: int = 512,
+                           seed=42, steps_per_group: int = 50, pad_id: int = T.EOS_ID) -> DataFrame:
+    """Micro-batches of sequences of similar length, which need less padding, still shuffled overall.
+
+    A seeded shuffle deals the sequences into groups of ``steps_per_group`` optimizer steps; within a group they run
+    from the longest to the shortest.
+    """
+    seqs = _seqs(spark, tables_dir).select("seq_id", A.truncate("input_ids", max_length).alias("input_ids"))
+    step = batch_size * grad_accum
+    size = steps_per_group * step
+    ranked = O.rank_by_seeded_hash(seqs.select("seq_id", F.size("input_ids").alias("size")), ["seq_id"], seed)
+    grouped = ranked.withColumn("group", F.floor((F.col("rank") - 1) / size))
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("size"), "rank")) - 1
+    placed = grouped.select("seq_id", "size", F.col("size").alias("n_tokens"), (F.col("group") * size + place).alias("position"))
+    placed = placed.withColumns({"micro_batch": F.floor(F.col("position") / batch_size), "step": F.floor(F.col("position") / step) + 1})
+    return T.causal_lm_labels(T.pad_numbered(seqs, placed, ["micro_batch"], pad_id)).select(
+        "seq_id", "n_tokens", "position", "micro_batch", "step", "input_ids", "attention_mask", "labels")
+
+
 def decode_token_seqs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sequence decoded with the vocabulary, special ids skipped."""
     seqs = read_table(spark, tables_dir, "token_seqs").select("seq_id", "input_ids")
@@ -131,11 +151,15 @@ def tokenization_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_prepared_text(spark: SparkSession, tables_dir: str, tokenizer: TokenizerSpec | None = None,
-                           add_eos: bool = True) -> DataFrame:
-    """The prepared training examples encoded with the model's tokenizer, end-of-sequence appended."""
+                           add_eos: bool = True, store: str | None = None) -> DataFrame:
+    """The prepared training examples encoded with the model's tokenizer, end-of-sequence appended.
+
+    With ``store``, encodings are kept there, and a later run tokenizes only texts that are new or changed.
+    """
     spec = tokenizer or default_tokenizer_spec()
     prepared = prepare_examples(current_records(read_table(spark, tables_dir, "qa_records"), columns=["question", "response"]))
-    return tokenize(prepared, "text", spec, add_eos).select("record_id", "split", "input_ids", "n_tokens")
+    encoded = encode_with_store(prepared, "text", spec, store, add_eos) if store else tokenize(prepared, "text", spec, add_eos)
+    return encoded.select("record_id", "split", "input_ids", "n_tokens")
 
 
 def prepared_length_profile(spark: SparkSession, tables_dir: str, tokenizer: TokenizerSpec | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,18 +53,18 @@ def write_jsonl_splits(df: DataFrame, out_uri: str, names: Mapping[str, str] | N
 def publish_splits(spark: SparkSession, routes: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Copies each split's lines unchanged from source to destination; one failure does not stop the others.
 
-    Returns ``split, dest, ok, n_rows, error``. Lines are copied as text, so the
-    destination parses to the same multiset of objects.
+    Returns ``split, dest, ok, n_rows, error``. The copy itself counts the lines and sums their hashes while it reads
+    the source, once; what then stands at the destination must give the same figures.
     """
+    figures = (F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).alias("hashes"))
     rows = []
     for split, (src, dest) in routes.items():
         try:
-            lines = spark.read.text(src)
-            n_src = lines.count()
-            lines.write.mode("overwrite").text(dest)
-            n_dest = spark.read.text(dest).count()
-            ok = n_dest == n_src
-            rows.append((split, dest, ok, n_dest, None if ok else f"copied {n_dest} of {n_src} lines"))
+            copied = Observation()
+            spark.read.text(src).observe(copied, *figures).write.mode("overwrite").text(dest)
+            there = spark.read.text(dest).agg(*figures).first()
+            ok = there.asDict() == copied.get
+            rows.append((split, dest, ok, there.n, None if ok else f"{there.n} lines arrived of {copied.get['n']}, or some were changed"))
         except Exception as exc:  # a failing split is reported and the next one still runs
             rows.append((split, dest, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
     return spark.createDataFrame(rows, "split string, dest string, ok boolean, n_rows bigint, error string")

@@ -63,6 +63,12 @@ def test_publishing_goes_on_after_a_failing_split(spark, scratch):
     assert status["train"].ok is True and status["train"].n_rows == 1 and status["train"].error is None
 
 
+def test_an_empty_split_is_published_empty(spark, scratch):
+    paths = write_jsonl_splits(spark.createDataFrame([("train", "a"), ("train", "a")], "split string, text string"), f"{scratch}/src")
+    status = {r.split: tuple(r)[2:] for r in publish_splits(spark, {s: (p, f"{scratch}/dest/{s}") for s, p in paths.items()}).collect()}
+    assert status == {"train": (True, 2, None), "eval": (True, 0, None)}
+
+
 def test_a_malformed_line_fails_the_reload(spark, scratch):
     import pytest
 
