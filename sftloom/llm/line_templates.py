@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sftloom.llm import words
 from sftloom.operators.components import connect
+from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 
 FULL_WORDS = 3
@@ -100,7 +101,10 @@ def _families(docs: DataFrame) -> DataFrame:
             ids = np.repeat(batch.column("_b").to_numpy()[some], BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
 
-    bands = docs.mapInArrow(run, "band long, id long")
+    # Kept in the shared folder, since the texts would be hashed again for the join below.
+    path = f"{job_dir(docs.sparkSession, 'line_templates')}/bands"
+    docs.mapInArrow(run, "band long, id long").write.parquet(path)
+    bands = docs.sparkSession.read.parquet(path)
     leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
     return connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
