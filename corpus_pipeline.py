@@ -9,6 +9,7 @@ folder and reads it again, so a lost executor costs at most the stage at hand.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +19,41 @@ from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 
 
-def _recount(docs: DataFrame) -> DataFrame:
-    """Keeps ``n_chars`` true after a change of text."""
-    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+def _apply(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Applies ``change`` to ``doc_id, text`` of the documents; all columns come back, with ``n_chars`` true to the text.
+
+    The other columns travel in one that is named ``others``, so none of their names can clash with an operator's own.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    out = change(docs.select("doc_id", "text", F.struct(F.lit(0).alias("c"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others))).alias("others")))
+    columns = {c: F.col(f"others.c{i}") for i, c in enumerate(others)} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that importance resampling keeps."""
-    model = quality.train_quality(docs, read_table(spark, tables_dir, "labels"))
-    return quality.resample(docs, model, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+    def kept(rows: DataFrame) -> DataFrame:
+        model = quality.train_quality(rows, read_table(spark, tables_dir, "labels"))
+        return quality.resample(rows, model, keep=tuple(rows.columns)).where("kept")
+
+    return _apply(docs, kept)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines that recur in unrelated ones."""
-    return _recount(line_templates.drop_recurring_lines(docs))
+    return _apply(docs, line_templates.drop_recurring_lines)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return near_duplicates.drop_near_copies(docs, percent=80)
+    return _apply(docs, lambda rows: near_duplicates.drop_near_copies(rows, percent=80))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that stand more than once."""
-    return _recount(repeated_text.drop_repeats(docs))
+    return _apply(docs, repeated_text.drop_repeats)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
