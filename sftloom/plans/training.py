@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sftloom.operators import eval_metrics as em
 from sftloom.operators import training_log as tl
 from sftloom.operators.latest import current_records
+from sftloom.operators.loss_curves import fit_loss_curves, loss_at
 from sftloom.plans.sql_common import CURRENT_RECORDS_CTE
 from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
@@ -63,6 +64,20 @@ def hyperparameter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.hyperparameter_effects(tl.best_eval_checkpoint(_t(spark, tables_dir, "train_log")), _t(spark, tables_dir, "runs"))
 
 
+def forecast_training_loss(spark: SparkSession, tables_dir: str, min_points: int = 4) -> DataFrame:
+    """Each run's fitted loss curve and the training loss it promises after one full epoch, to choose runs worth training further."""
+    runs = read_table(spark, tables_dir, "runs").select("run_id", "n_train", "batch_size", "grad_accum")
+    log = resolve_restarted_log(spark, tables_dir).where((F.col("kind") == "train") & (F.col("step") > 0))
+    finite = F.col("loss").isNotNull() & ~F.isnan("loss") & (F.abs("loss") != float("inf"))
+    points = log.where(finite).select("run_id", "step", "loss").join(runs.select("run_id"), "run_id", "left_semi")
+    curves = fit_loss_curves(points).where(F.col("n_points") >= min_points).join(runs, "run_id")
+    positive = (F.col("n_train") > 0) & (F.col("batch_size") > 0) & (F.col("grad_accum") > 0)
+    epoch = F.when(positive, F.col("n_train") / (F.col("batch_size").cast("double") * F.col("grad_accum")))
+    curves = curves.withColumn("epoch_steps", epoch).withColumn("forecast_loss", loss_at(F.col("epoch_steps")))
+    return curves.select("run_id", "n_points", "last_step", "floor", "scale", "decay", "rmse", "epoch_steps", "forecast_loss",
+                         (loss_at(F.col("last_step")) - F.col("forecast_loss")).alias("gain"))
+
+
 def missing_log_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logging and evaluation steps a run should have logged but did not."""
     return tl.missing_log_steps(_t(spark, tables_dir, "train_log"), _t(spark, tables_dir, "runs"))
