@@ -1,8 +1,13 @@
 """Removes boilerplate lines: those whose template recurs in many unrelated documents.
 
-Lines are parsed as in a fixed-depth log-template tree: the path to a leaf is the number of words and the
-leading words, and the template adds the remaining ones. Fields that vary, which are words with digits such as
-dates, numbers and versions, stand as one wildcard, so ``Page 3 of 12`` and ``Page 7 of 9`` are one template.
+Lines are parsed as in a log-template tree of fixed depth: by their number of words, by their leading words, then by the
+words of either half of the rest. Fields that vary become wildcards in two ways. Words with digits, such as dates and
+versions, are one wildcard wherever they stand, so ``Page 3 of 12`` and ``Page 7 of 9`` share a template. Lines that differ
+within one half only, as in a name, share the template that leaves this half open; it counts only if it was seen with
+``MIN_FILLERS`` different wordings of that half.
+
+Short everyday sentences recur by chance, and the more so the larger a corpus is. A template must therefore stand in more
+documents than the frequencies of its words and the number of documents predict, and in ``min_documents`` at least.
 
 Copies of a document are not boilerplate. Texts of which some nine tenths agree form one family, found by bands of
 least hashes of their four-word sequences, and a template counts once for each family that holds it. Unrelated texts
@@ -17,6 +22,7 @@ with no text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +36,11 @@ from sftloom.sources.tables import read_table
 
 FULL_WORDS = 3
 MIN_DOCUMENTS = 5
-LEADING_WORDS = 3
+MIN_FILLERS = 5
+LEADING_WORDS = 2
+WORD_BINS = 1 << 18
+# Words of a sentence predict each other: a line is taken to be as rare as a quarter of its words would be if drawn at random.
+INDEPENDENT_SHARE = 0.25
 CELLS = 64
 BANDS = 48
 BAND_CELLS = 12
@@ -39,40 +49,94 @@ _random = np.random.default_rng(5)
 _BAND_OF = np.stack([_random.choice(CELLS, BAND_CELLS, replace=False) for _ in range(BANDS)])
 
 
-def _line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every line with words: its text, its number there, its template, and how many words it lacks."""
+@dataclass(frozen=True)
+class Chance:
+    """What tells how often a line recurs by chance: the number of texts, and the log frequency of the words of each hashed bin."""
+
+    n_texts: int
+    log_share: np.ndarray
+
+    def documents(self, log_shares: np.ndarray) -> np.ndarray:
+        """The most documents in which lines are expected by chance, from the summed log frequencies of their words."""
+        expected = self.n_texts * np.exp(INDEPENDENT_SHARE * log_shares)
+        return np.ceil(expected + 4 * np.sqrt(expected)).astype(np.int64)
+
+
+def _masked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word, 0 for those with digits; its text; and its line there."""
     data, offsets = words.text_bytes(texts)
     data = words.LOWER[data]
     starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
-    if not len(starts):
-        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes = words.hash_words(data, starts, ends)
     text = words.text_of(first)
     digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-    hashes = np.where(digits[ends] > digits[starts], np.uint64(0), hashes)
+    hashes = np.where(digits[ends] > digits[starts], np.uint64(0), words.hash_words(data, starts, ends))
     newlines = np.append(0, np.cumsum(data == 10))
-    line = newlines[starts] - newlines[offsets[text]]
-    begins = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (text[1:] != text[:-1])))
-    count = np.diff(np.append(begins, len(starts)))
-    place = np.arange(len(starts)) - np.repeat(begins, count)
-    placed = words.mix(hashes ^ words.mix(place.astype(np.uint64)))
-    leaf = words.combine(np.add.reduceat(np.where(place < LEADING_WORDS, placed, np.uint64(0)), begins), count.astype(np.uint64))
-    template = words.combine(leaf, np.add.reduceat(placed, begins))
-    return text[begins], line[begins], template, np.maximum(FULL_WORDS - count, 0)
+    return hashes, text, newlines[starts] - newlines[offsets[text]]
+
+
+def _bins(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(WORD_BINS)).astype(np.int64)
 
 
-def _templates(docs: DataFrame) -> DataFrame:
-    """``line, template, lacks`` of every line, after the other columns of ``docs``, which has its texts in ``_text``."""
+def measure_chance(docs: DataFrame, text: str = "text") -> Chance:
+    """Word frequencies over all texts, in at most ``WORD_BINS`` bins, and the approximate number of distinct texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORD_BINS, np.int64)
+        for batch in words.slices(batches, "_text"):
+            total += np.bincount(_bins(_masked_words(batch.column("_text"))[0]), minlength=WORD_BINS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+
+    counted = docs.select(F.col(text).alias("_text")).mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    share = np.ones(WORD_BINS)
+    share[counted.bin.to_numpy(int)] = counted.n.to_numpy(float) / max(1, counted.n.sum())
+    return Chance(docs.agg(F.approx_count_distinct(F.xxhash64(text), 0.01)).first()[0], np.log(share))
+
+
+def _line_templates(texts: pa.Array, chance: Chance, min_documents: int) -> tuple[np.ndarray, ...]:
+    """The templates of every line with words: its text, its number there, the template, in how many documents that must
+    stand, and a bit for the wording that fills its wildcard (all bits where it has none)."""
+    hashes, text, line = _masked_words(texts)
+    if not len(hashes):
+        return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 2
+    begins = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (text[1:] != text[:-1])))
+    count = np.diff(np.append(begins, len(hashes)))
+    place = np.arange(len(hashes)) - np.repeat(begins, count)
+    placed = words.mix(hashes ^ words.mix(place.astype(np.uint64)))
+    log_share = chance.log_share[_bins(hashes)]
+    middle = np.repeat(LEADING_WORDS + (count - LEADING_WORDS + 1) // 2, count)
+    parts = [place < LEADING_WORDS, (place >= LEADING_WORDS) & (place < middle), (place >= LEADING_WORDS) & (place >= middle)]
+    lead, *halves = (np.add.reduceat(np.where(part, placed, np.uint64(0)), begins) for part in parts)
+    sizes, logs = ([np.add.reduceat(np.where(part, x, 0), begins) for part in parts] for x in (np.ones(len(place), np.int64), log_share))
+    leaf = words.combine(count.astype(np.uint64), lead)
+    found = []
+    for open_half in (None, 0, 1):
+        fixed = [i for i in (0, 1) if i != open_half]
+        template = words.combine(leaf, *(words.mix(halves[i] + np.uint64(i + 1)) for i in fixed))
+        lacks = np.maximum(FULL_WORDS - sizes[0] - sum(sizes[i + 1] for i in fixed), 0)
+        needed = np.maximum(min_documents ** (lacks + 1), chance.documents(logs[0] + sum(logs[i + 1] for i in fixed)))
+        use = needed <= max(chance.n_texts * 1.1, min_documents)  # the others cannot recur often enough
+        if open_half is None:
+            filler = np.full(len(begins), -1)
+        else:
+            use &= (sizes[1] > 0) & (sizes[2] > 0)
+            filler = (np.uint64(1) << (words.mix(halves[open_half]) & np.uint64(63))).view(np.int64)
+        found.append([x[use] for x in (text[begins], line[begins], template, needed, filler)])
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _templates(docs: DataFrame, chance: Chance, min_documents: int) -> DataFrame:
+    """``line, template, needed, filler`` of every line, after the other columns of ``docs``, which has its texts in ``_text``."""
     keys = [c for c in docs.columns if c != "_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
-            text, line, template, lacks = _line_templates(batch.column("_text"))
+            text, line, template, needed, filler = _line_templates(batch.column("_text"), chance, min_documents)
             rows = batch.select(keys).take(pa.array(text))
-            found = [pa.array(line.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(lacks.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*keys, "line", "template", "lacks"])
+            found = [pa.array(line.astype(np.int32)), pa.array(template.view(np.int64)), pa.array(needed), pa.array(filler)]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*keys, "line", "template", "needed", "filler"])
 
-    return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long, lacks int"]))
+    return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long, needed long, filler long"]))
 
 
 def text_bands(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,21 +173,23 @@ def _families(docs: DataFrame) -> DataFrame:
     return connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
 
-def recurring_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates that stand in at least ``min_documents`` unrelated documents, short ones in more: ``template, n_documents``."""
+def recurring_templates(docs: DataFrame, chance: Chance, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Templates that stand in more unrelated documents than chance explains, and in ``min_documents`` at least: ``template, n_documents``."""
     texts = docs.select(F.xxhash64(text).alias("_b"), F.col(text).alias("_text"))
-    held = _templates(texts).select("template", "lacks", "_b").distinct()
-    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").select("template", "lacks", F.coalesce("root", "_b").alias("root")).distinct()
-    counted = unrelated.groupBy("template", "lacks").agg(F.count(F.lit(1)).alias("n_documents"))
-    return counted.where(F.col("n_documents") >= F.pow(F.lit(min_documents), F.col("lacks") + 1)).drop("lacks")
+    seen = [F.max("needed").alias("needed"), F.bit_or("filler").alias("filler")]
+    held = _templates(texts, chance, min_documents).groupBy("template", "_b").agg(*seen)
+    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").groupBy("template", F.coalesce("root", "_b").alias("root")).agg(*seen)
+    counted = unrelated.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents"), *seen)
+    return counted.where((F.col("n_documents") >= F.col("needed")) & (F.bit_count("filler") >= MIN_FILLERS)).select("template", "n_documents")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
                          dropped: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number."""
     keyed = docs.withColumns({"_a": F.xxhash64(doc_id, text), "_b": F.xxhash64(text)})
-    templates = recurring_templates(docs, text, min_documents).select("template")
-    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text"))).drop("lacks")
+    chance = measure_chance(docs, text)
+    templates = recurring_templates(docs, chance, text, min_documents).select("template")
+    lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")), chance, min_documents).drop("needed", "filler")
     found = lines.join(templates, "template").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
     joined = keyed.join(found, ["_a", "_b"], "left").drop("_a", "_b")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")

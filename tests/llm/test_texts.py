@@ -177,6 +177,28 @@ def test_short_boilerplate_lines_go_when_they_recur_more(spark):
     assert all(out[i] == "\n".join(x for x in t.split("\n") if x not in ("Advertisement", "Read more")) for i, t in rows)
 
 
+@pytest.mark.parametrize("n", [100, 1000, 10_000])
+def test_everyday_sentences_stay_at_any_size_and_boilerplate_goes(spark, n):
+    rng = random.Random(n)
+    subjects, verbs, things = ("I We You They He She Anna Tom".split(), "like saw want had lost sold made".split(), "it tea cats bread work music rain books snow".split())
+    names = [prose(7000 + i, 1) for i in range(40)]
+    rows = []
+    for i in range(n):
+        said = f"{rng.choice(subjects)} {rng.choice(verbs)} {rng.choice(things)}"
+        notice = f"This message was written by {rng.choice(names)} for members of our reading club" if i % 10 == 0 else prose(8000 + i, 9)
+        rows.append((i, f"{said}\n{notice}", said, i % 10 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, said string, notice boolean")
+    out = line_templates.drop_recurring_lines(docs).collect()
+    assert sum(r.said not in r.text for r in out) <= 0.001 * n
+    assert all(("\n" in r.text) != r.notice for r in out if r.said in r.text)
+
+
+def test_lines_that_differ_in_one_name_share_a_template(spark):
+    rows = [(i, f"{prose(600 + i, 30)}\nWith kind regards from {name} and the whole team") for i, name in enumerate(["Ada", "Bo", "Cem", "Dee", "Eli", "Fay", "Gus", "Hal", "Ida", "Jo"])]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in out} == {t.split("\n")[0] for _, t in rows}
+
+
 def test_licence_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under the apache license", "Licensed under CC BY-NC 4.0.", "cc", "by", None,
              "Copyright (c) 2020 Some One. All rights reserved.", "apache licence", "GNU General Public License. general public license"]
