@@ -13,8 +13,13 @@ strings share that gram. Equal strings have equal grams.
 A gram that stands in very many regions would fill one shard. The strings of its regions are counted one by one
 instead, by hash, so no shard grows with a frequent passage.
 
+With ``keep_first``, the first occurrence of each string stays, so that no passage is lost to the corpus. Texts are taken in
+the order of a hash of their id and text, the same for all strings: a passage that stands whole in two texts stays whole in
+one of them.
+
 Defined results for unusual rows: null texts count as empty and give no bytes; texts shorter than ``length`` stay
-whole; repeated rows are repeated text and lose everything such strings cover; overlapping strings count.
+whole; repeated rows are repeated text and lose everything such strings cover, but with ``keep_first`` rows of equal id and text
+keep the same bytes; overlapping strings count.
 """
 
 from __future__ import annotations
@@ -71,8 +76,11 @@ def find_regions(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     return start, np.minimum(count, room), grams[place], hashes
 
 
-def shard_repeats(pieces: list[bytes], counts: np.ndarray, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each distinct piece, where the runs of repeated strings begin and where the last of each ends."""
+def shard_repeats(pieces: list[bytes], counts: np.ndarray, length: int, keep_first: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each distinct piece, where the runs of repeated strings begin and where the last of each ends.
+
+    With ``keep_first``, strings that stand in no earlier place of the pieces do not count.
+    """
     sizes = np.array([len(p) for p in pieces], np.int64)
     text = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.uint16) + 2
     ends = np.cumsum(sizes + 1) - 1
@@ -80,9 +88,12 @@ def shard_repeats(pieces: list[bytes], counts: np.ndarray, length: int) -> list[
     text[ends], text[-1] = 1, 0
     hashes = RollingHash(text)
     repeated = repeated_places(suffix_array(text, length, hashes), hashes, length)
+    if keep_first:
+        places = np.flatnonzero(repeated)
+        repeated[places[np.unique(hashes.of(places, np.full(len(places), length)), return_index=True)[1]]] = False
     out = []
     for start, size, count in zip(starts.tolist(), sizes.tolist(), counts.tolist()):
-        here = repeated[start:start + size - length + 1] if count == 1 else np.ones(size - length + 1, bool)
+        here = repeated[start:start + size - length + 1] if count == 1 or keep_first else np.ones(size - length + 1, bool)
         edge = np.diff(np.concatenate([[0], here.view(np.int8), [0]]))
         out.append((np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1 + length))
     return out
@@ -123,19 +134,30 @@ def _region_rows(docs: DataFrame, what: str, length: int, gram: int) -> DataFram
     return docs.mapInArrow(run, schemas[what])
 
 
-def _shard_spans(pieces: DataFrame, length: int) -> DataFrame:
+def _shard_spans(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``_a, _b, start, end`` of the spans that repeated strings cover; pieces come in order of their grams."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        distinct, number = np.unique(np.array(rows.column("piece").to_pylist(), dtype=object), return_inverse=True)
-        found = shard_repeats(distinct.tolist(), np.bincount(number), length)
+        a, b, at = (rows.column(c).to_numpy() for c in ("_a", "_b", "at"))
+        order = np.lexsort((at, b, a))
+        a, b, at = a[order], b[order], at[order]
+        pieces = np.array(rows.column("piece").to_pylist(), dtype=object)[order]
+        distinct, first, number = np.unique(pieces, return_index=True, return_inverse=True)
+        by_place = np.argsort(first)  # distinct pieces in the order of their first places
+        distinct, first, number = distinct[by_place], first[by_place], np.argsort(by_place)[number]
+        found = shard_repeats(distinct.tolist(), np.bincount(number), length, keep_first)
         runs = np.array([len(s) for s, _ in found])
-        first = np.cumsum(runs) - runs
         start, end = (np.concatenate(x) for x in zip(*found))
-        row = np.repeat(np.arange(len(number)), runs[number])
-        run = gather_ranges(np.arange(len(start)), first[number], runs[number])
-        at = rows.column("at").to_numpy()[row]
-        return pa.RecordBatch.from_arrays([*(pa.array(rows.column(c).to_numpy()[row]) for c in ("_a", "_b")),
-                                           pa.array((at + start[run]).astype(np.int32)), pa.array((at + end[run]).astype(np.int32))], ["_a", "_b", "start", "end"])
+        leader = first[number]
+        later = keep_first & ((a != a[leader]) | (b != b[leader]) | (at != at[leader]))  # these go whole
+        own = np.where(later, 0, runs[number])
+        row = np.repeat(np.arange(len(number)), own)
+        run = gather_ranges(np.arange(len(start)), (np.cumsum(runs) - runs)[number], own)
+        whole = np.flatnonzero(later)
+        sizes = np.array([len(p) for p in distinct])[number[whole]]
+        rows_of = np.concatenate([row, whole])
+        spans = [np.concatenate([at[row] + start[run], at[whole]]), np.concatenate([at[row] + end[run], at[whole] + sizes])]
+        return pa.RecordBatch.from_arrays([pa.array(a[rows_of]), pa.array(b[rows_of]), *(pa.array(x.astype(np.int32)) for x in spans)],
+                                          ["_a", "_b", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -157,7 +179,7 @@ def _shard_spans(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "_a long, _b long, start int, end int")
 
 
-def find_repeats(keyed: DataFrame, length: int, gram: int, frequent: int) -> DataFrame:
+def find_repeats(keyed: DataFrame, length: int, gram: int, frequent: int, keep_first: bool = False) -> DataFrame:
     """``_a, _b, _spans``: the covered spans of each text of ``_a, _b, _text``.
 
     Texts move with all columns of ``keyed``, so that a later join of ``keyed`` on its keys reuses the same exchange.
@@ -172,25 +194,29 @@ def find_repeats(keyed: DataFrame, length: int, gram: int, frequent: int) -> Dat
     wanted = regions.join(counted, "gram").groupBy("_a", "_b").agg(
         F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("_grams"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("_frequent"))
     chosen = keyed.join(wanted, ["_a", "_b"])
-    spans = _shard_spans(_region_rows(chosen, "pieces", length, gram), length)
+    spans = _shard_spans(_region_rows(chosen, "pieces", length, gram), length, keep_first)
     if any_frequent:
         strings = _region_rows(chosen, "strings", length, gram)
-        repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-        spans = spans.union(strings.join(repeated, "string").select("_a", "_b", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
+        counted = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n"), *([F.min(F.struct("_a", "_b", "at")).alias("first")] if keep_first else []))
+        found = strings.join(counted.where("n > 1").drop("n"), "string")
+        if keep_first:
+            found = found.where(F.struct("_a", "_b", "at") != F.col("first"))
+        spans = spans.union(found.select("_a", "_b", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
     return spans.groupBy("_a", "_b").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: tuple[str, ...] = ("doc_id",), length: int = LENGTH,
-                gram: int = GRAM, frequent: int = FREQUENT_REGIONS, whole_characters: bool = False) -> DataFrame:
+                gram: int = GRAM, frequent: int = FREQUENT_REGIONS, whole_characters: bool = False, keep_first: bool = False) -> DataFrame:
     """Columns ``keep`` of every row; ``kept``, the bytes of its text that no repeated string covers; and the numbers
     ``n_bytes``, ``n_removed`` and ``n_spans`` of bytes, bytes removed and stretches removed.
 
-    With ``whole_characters``, characters of which a part would stay go too, so that ``kept`` is valid text.
+    With ``whole_characters``, characters of which a part would stay go too, so that ``kept`` is valid text. With
+    ``keep_first``, the first occurrence of each string stays.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     keys = {"_a": F.xxhash64(doc_id, body), "_b": F.xxhash64(body, F.lit(1))}
     keyed = docs.select(*(F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)), *(k.alias(n) for n, k in keys.items()), body.alias("_text"))
-    spans = find_repeats(keyed, length, gram, frequent)
+    spans = find_repeats(keyed, length, gram, frequent, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
@@ -218,10 +244,12 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", kee
     return joined.mapInArrow(cut, f"{schema}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH) -> DataFrame:
-    """All rows and columns of ``docs``, the text without repeated passages; null texts become empty."""
+def drop_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH, keep_first: bool = False,
+                 frequent: int = FREQUENT_REGIONS) -> DataFrame:
+    """All rows and columns of ``docs``, the text without repeated passages, or with one occurrence of each where
+    ``keep_first`` is set; null texts become empty."""
     others = tuple(c for c in docs.columns if c != text)
-    cut = cut_repeats(docs, text, doc_id, others, length, whole_characters=True)
+    cut = cut_repeats(docs, text, doc_id, others, length, frequent=frequent, whole_characters=True, keep_first=keep_first)
     return cut.withColumn(text, F.decode("kept", "UTF-8")).select(*docs.columns)
 
 

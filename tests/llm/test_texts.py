@@ -137,6 +137,24 @@ def test_repeated_passages_equal_brute_force(docs, frequent):
         assert row.n_spans == sum(g and not before for g, before in zip(gone, [False, *gone]))
 
 
+@pytest.mark.parametrize("frequent", [20_000, 2])
+def test_one_occurrence_of_a_passage_can_stay(spark, frequent):
+    passages = [prose(900 + i, 60) for i in range(4)]
+    texts = [f"{prose(910 + i, 30)} {passages[i % 4]} {prose(940 + i, 30)}" for i in range(20)]
+    texts += [passages[0] + " " + passages[0], passages[1][:250] + passages[2][-250:], "-" * 900, "\u00e9" * 300, passages[3]]
+    rows = [*enumerate(texts), (0, texts[0]), (90, None), (91, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    out = repeated_text.drop_repeats(docs, keep_first=True, frequent=frequent).distinct().collect()
+    kept = {r.doc_id: r.text for r in out}
+    assert len(kept) == len(out) == len(texts) + 2 and kept[90] == "" and kept[91] == "short"
+    assert [sum(t.count(p) for t in kept.values()) for p in passages] == [1] * 4
+    seen = Counter(t.encode()[i:i + 200] for t in texts for i in range(len(t.encode()) - 199))
+    left = Counter(s for t in kept.values() for i in range(len(t.encode()) - 199) if (s := t.encode()[i:i + 200]) in seen)
+    assert max(left.values()) == 1
+    # Letters beside a passage that happen to agree in two texts belong to it.
+    assert all(kept[i].startswith(prose(910 + i, 30)[:-5]) and kept[i].endswith(prose(940 + i, 30)[5:]) for i in range(20))
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(0)
     for _ in range(60):
