@@ -52,8 +52,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the passages that stand more than once."""
-    return _apply(docs, repeated_text.drop_repeats)
+    """All documents; of a passage that stands more than once, one occurrence stays."""
+    return _apply(docs, lambda rows: repeated_text.drop_repeats(rows, keep_first=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
