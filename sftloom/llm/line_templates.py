@@ -38,7 +38,8 @@ FULL_WORDS = 3
 MIN_DOCUMENTS = 5
 MIN_FILLERS = 5
 LEADING_WORDS = 2
-WORD_BINS = 1 << 18
+WORD_BINS = 1 << 16
+BROADCAST_TEMPLATES = 1_000_000
 # Words of a sentence predict each other: a line is taken to be as rare as a quarter of its words would be if drawn at random.
 INDEPENDENT_SHARE = 0.25
 CELLS = 64
@@ -188,7 +189,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number."""
     keyed = docs.withColumns({"_a": F.xxhash64(doc_id, text), "_b": F.xxhash64(text)})
     chance = measure_chance(docs, text)
-    templates = recurring_templates(docs, chance, text, min_documents).select("template")
+    path = f"{job_dir(docs.sparkSession, 'line_templates')}/recurring"
+    recurring_templates(docs, chance, text, min_documents).select("template").write.parquet(path)
+    templates = docs.sparkSession.read.parquet(path)
+    if templates.count() <= BROADCAST_TEMPLATES:  # then the lines need not move
+        templates = F.broadcast(templates)
     lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")), chance, min_documents).drop("needed", "filler")
     found = lines.join(templates, "template").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
     joined = keyed.join(found, ["_a", "_b"], "left").drop("_a", "_b")
