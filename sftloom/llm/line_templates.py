@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sftloom.llm import words
 from sftloom.operators.components import connect
@@ -45,6 +46,8 @@ INDEPENDENT_SHARE = 0.25
 CELLS = 64
 BANDS = 48
 BAND_CELLS = 12
+# Kinds of rows in a survey of texts.
+WORD, TEXT, BAND = 0, 1, 2
 
 _random = np.random.default_rng(5)
 _BAND_OF = np.stack([_random.choice(CELLS, BAND_CELLS, replace=False) for _ in range(BANDS)])
@@ -63,41 +66,68 @@ class Chance:
         return np.ceil(expected + 4 * np.sqrt(expected)).astype(np.int64)
 
 
-def _masked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every word, 0 for those with digits; its text; and its line there."""
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word, each text's first word, and the hashes again with 0 for words with digits."""
+    return _parse(texts)[:3]
+
+
+def _parse(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_hashed_words`, and the line of every word in its text."""
     data, offsets = words.text_bytes(texts)
     data = words.LOWER[data]
     starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
-    text = words.text_of(first)
-    digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-    hashes = np.where(digits[ends] > digits[starts], np.uint64(0), words.hash_words(data, starts, ends))
-    newlines = np.append(0, np.cumsum(data == 10))
-    return hashes, text, newlines[starts] - newlines[offsets[text]]
+    hashes = words.hash_words(data, starts, ends)
+    digits = np.flatnonzero((data >= 48) & (data <= 57))
+    masked = hashes.copy()
+    masked[np.searchsorted(starts, digits, side="right") - 1] = 0  # digits always stand in words
+    newlines = np.flatnonzero(data == 10)
+    line = np.searchsorted(newlines, starts) - np.repeat(np.searchsorted(newlines, offsets[:-1]), np.diff(first))
+    return hashes, first, masked, line
 
 
 def _bins(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(WORD_BINS)).astype(np.int64)
 
 
-def measure_chance(docs: DataFrame, text: str = "text") -> Chance:
-    """Word frequencies over all texts, in at most ``WORD_BINS`` bins, and the approximate number of distinct texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def survey_texts(docs: DataFrame) -> DataFrame:
+    """What one pass over the texts tells of them, kept in the shared folder: ``kind, key, value``.
+
+    Of kind ``WORD``: how often a task saw the words of a bin. Of kind ``TEXT``: the ``_b`` of a text. Of kind ``BAND``: a band
+    of least hashes and the ``_b`` of its text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WORD_BINS, np.int64)
         for batch in words.slices(batches, "_text"):
-            total += np.bincount(_bins(_masked_words(batch.column("_text"))[0]), minlength=WORD_BINS)
+            ids = batch.column("_b").to_numpy()
+            hashes, first, masked = _hashed_words(batch.column("_text"))
+            total += np.bincount(_bins(masked), minlength=WORD_BINS)
+            some, bands = text_bands(hashes, first)
+            yield rows(TEXT, ids, np.zeros(len(ids), np.int64))
+            yield rows(BAND, bands.ravel().view(np.int64), np.repeat(ids[some], BANDS))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+        yield rows(WORD, used, total[used])
+
+    def rows(kind: int, key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int8)), pa.array(key), pa.array(value)], ["kind", "key", "value"])
+
+    path = f"{job_dir(docs.sparkSession, 'line_templates')}/survey"
+    docs.select("_b", "_text").mapInArrow(run, "kind byte, key long, value long").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    counted = docs.select(F.col(text).alias("_text")).mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+
+def measure_chance(survey: DataFrame) -> Chance:
+    """Word frequencies over all texts, in at most ``WORD_BINS`` bins, and the approximate number of distinct texts."""
+    counted = survey.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("value").alias("n")).toPandas()
     share = np.ones(WORD_BINS)
-    share[counted.bin.to_numpy(int)] = counted.n.to_numpy(float) / max(1, counted.n.sum())
-    return Chance(docs.agg(F.approx_count_distinct(F.xxhash64(text), 0.01)).first()[0], np.log(share))
+    share[counted.key.to_numpy(int)] = counted.n.to_numpy(float) / max(1, counted.n.sum())
+    return Chance(survey.where(F.col("kind") == TEXT).agg(F.approx_count_distinct("key", 0.01)).first()[0], np.log(share))
 
 
 def _line_templates(texts: pa.Array, chance: Chance, min_documents: int) -> tuple[np.ndarray, ...]:
     """The templates of every line with words: its text, its number there, the template, in how many documents that must
     stand, and a bit for the wording that fills its wildcard (all bits where it has none)."""
-    hashes, text, line = _masked_words(texts)
+    _, first, hashes, line = _parse(texts)
+    text = words.text_of(first)
     if not len(hashes):
         return *(np.empty(0, np.int64),) * 2, np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 2
     begins = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (text[1:] != text[:-1])))
@@ -140,17 +170,14 @@ def _templates(docs: DataFrame, chance: Chance, min_documents: int) -> DataFrame
     return docs.mapInArrow(run, ", ".join([*(f"{c} long" for c in keys), "line int, template long, needed long, filler long"]))
 
 
-def text_bands(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts of four words or more, and a row of band hashes for each."""
-    data, offsets = words.text_bytes(texts)
-    data = words.LOWER[data]
-    starts, ends, first = words.split_words(data, offsets, words.NOT_SPACE)
+def text_bands(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of four words or more, and a row of band hashes for each, from the word hashes and each text's first word."""
     some = np.flatnonzero(np.diff(first) >= 4)
     if not len(some):
         return some, np.empty((0, BANDS), np.uint64)
-    grams, text = words.ngrams(words.hash_words(data, starts, ends), first, 4)
+    grams, text = words.ngrams(hashes, first, 4)
     none = np.iinfo(np.uint64).max
-    least = np.full(len(texts) * CELLS, none)
+    least = np.full((len(first) - 1) * CELLS, none)
     np.minimum.at(least, text * CELLS + (grams % np.uint64(CELLS)).astype(np.int64), grams)
     least = least.reshape(-1, CELLS)[some]
     while (empty := least == none).any():  # an empty cell takes the hash of the next one that has any
@@ -158,50 +185,79 @@ def text_bands(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return some, np.stack([words.combine(np.full(len(some), i, np.uint64), *least[:, cells].T) for i, cells in enumerate(_BAND_OF)], axis=1)
 
 
-def _families(docs: DataFrame) -> DataFrame:
+def _families(survey: DataFrame) -> DataFrame:
     """``id, root`` for the ``_b`` of every text that is nearly another one: the least ``_b`` of its family."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.slices(batches, "_text"):
-            some, keys = text_bands(batch.column("_text"))
-            ids = np.repeat(batch.column("_b").to_numpy()[some], BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "id"])
-
-    # Kept in the shared folder, since the texts would be hashed again for the join below.
-    path = f"{job_dir(docs.sparkSession, 'line_templates')}/bands"
-    docs.mapInArrow(run, "band long, id long").write.parquet(path)
-    bands = docs.sparkSession.read.parquet(path)
+    bands = survey.where(F.col("kind") == BAND).select(F.col("key").alias("band"), F.col("value").alias("id"))
     leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("last > leader").drop("last")
     return connect(bands.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
 
-def recurring_templates(docs: DataFrame, chance: Chance, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def recurring_templates(texts: DataFrame, survey: DataFrame, chance: Chance, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Templates that stand in more unrelated documents than chance explains, and in ``min_documents`` at least: ``template, n_documents``."""
-    texts = docs.select(F.xxhash64(text).alias("_b"), F.col(text).alias("_text"))
     seen = [F.max("needed").alias("needed"), F.bit_or("filler").alias("filler")]
-    held = _templates(texts, chance, min_documents).groupBy("template", "_b").agg(*seen)
-    unrelated = held.join(_families(texts), F.col("_b") == F.col("id"), "left").groupBy("template", F.coalesce("root", "_b").alias("root")).agg(*seen)
+    held = _templates(texts.select("_b", "_text"), chance, min_documents).groupBy("template", "_b").agg(*seen)
+    unrelated = held.join(_families(survey), F.col("_b") == F.col("id"), "left").groupBy("template", F.coalesce("root", "_b").alias("root")).agg(*seen)
     counted = unrelated.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents"), *seen)
     return counted.where((F.col("n_documents") >= F.col("needed")) & (F.bit_count("filler") >= MIN_FILLERS)).select("template", "n_documents")
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
-                         dropped: str | None = None) -> DataFrame:
-    """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number."""
+def _cut_in_place(docs: DataFrame, templates: np.ndarray, chance: Chance, text: str, min_documents: int) -> DataFrame:
+    """``docs`` without the lines of the sorted ``templates``, and ``_dropped``, their number; no row moves."""
+    known = docs.sparkSession.sparkContext.broadcast((templates, chance))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates, chance = known.value
+        for batch in words.slices(batches, text):
+            column = batch.schema.get_field_index(text)
+            row, line, template, *_ = _line_templates(batch.column(column), chance, min_documents)
+            found = templates[np.minimum(np.searchsorted(templates, template), len(templates) - 1)] == template
+            lines = np.unique(np.stack([row[found], line[found]]), axis=1)
+            dropped = np.bincount(lines[0], minlength=batch.num_rows)
+            hit, begins = np.unique(lines[0], return_index=True)
+            texts = batch.column(column).to_pylist() if len(hit) else []
+            for i, gone in zip(hit.tolist(), np.split(lines[1], begins[1:])):
+                gone = set(gone.tolist())
+                texts[i] = "\n".join(part for k, part in enumerate(texts[i].split("\n")) if k not in gone)
+            left = pa.array(texts, batch.schema.field(column).type) if len(hit) else batch.column(column)
+            yield batch.set_column(column, batch.schema.field(column), left).append_column("_dropped", pa.array(dropped.astype(np.int32)))
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_dropped", IntegerType())]))
+
+
+def _cut_by_join(docs: DataFrame, templates: DataFrame, chance: Chance, text: str, doc_id: str, min_documents: int) -> DataFrame:
+    """As :func:`_cut_in_place`, for more templates than every task can hold: lines meet them in a join."""
     keyed = docs.withColumns({"_a": F.xxhash64(doc_id, text), "_b": F.xxhash64(text)})
-    chance = measure_chance(docs, text)
-    path = f"{job_dir(docs.sparkSession, 'line_templates')}/recurring"
-    recurring_templates(docs, chance, text, min_documents).select("template").write.parquet(path)
-    templates = docs.sparkSession.read.parquet(path)
-    if templates.count() <= BROADCAST_TEMPLATES:  # then the lines need not move
-        templates = F.broadcast(templates)
     lines = _templates(keyed.select("_a", "_b", F.col(text).alias("_text")), chance, min_documents).drop("needed", "filler")
     found = lines.join(templates, "template").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
     joined = keyed.join(found, ["_a", "_b"], "left").drop("_a", "_b")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     out = joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
+    return out.withColumn("_dropped", F.coalesce(F.size("_lines"), F.lit(0))).drop("_lines")
+
+
+def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
+                         dropped: str | None = None, in_place: int = BROADCAST_TEMPLATES) -> DataFrame:
+    """All rows and columns of ``docs``, the text without its boilerplate lines; with ``dropped``, also their number.
+
+    Up to ``in_place`` recurring templates go to every task, so that no text moves; more of them are joined.
+    """
+    texts = docs.select(F.xxhash64(text).alias("_b"), F.col(text).alias("_text"))
+    survey = survey_texts(texts)
+    chance = measure_chance(survey)
+    path = f"{job_dir(docs.sparkSession, 'line_templates')}/recurring"
+    recurring_templates(texts, survey, chance, min_documents).select("template").write.parquet(path)
+    templates = docs.sparkSession.read.parquet(path)
+    n_templates = templates.count()
+    if not n_templates:
+        out = docs.withColumn("_dropped", F.lit(0))
+    elif n_templates <= in_place:
+        known = np.sort(templates.toPandas().template.to_numpy(np.int64).view(np.uint64))
+        out = _cut_in_place(docs, known, chance, text, min_documents)
+    else:
+        out = _cut_by_join(docs, templates, chance, text, doc_id, min_documents)
     if dropped:
-        out = out.withColumn(dropped, F.coalesce(F.size("_lines"), F.lit(0)))
-    return out.drop("_lines").select(*docs.columns, *([dropped] if dropped and dropped not in docs.columns else []))
+        out = out.withColumn(dropped, F.col("_dropped"))
+    return out.select(*docs.columns, *([dropped] if dropped and dropped not in docs.columns else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,11 +163,12 @@ def test_suffix_array_equals_sorting():
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-def test_boilerplate_goes_and_copies_stay(spark):
+@pytest.mark.parametrize("in_place", [1000, 0])
+def test_boilerplate_goes_and_copies_stay(spark, in_place):
     lines = [(i, f"{prose(100 + i, 12)}\nPage {i} of 12\n{prose(200 + i, 12)}") for i in range(8)]
     copies = [(100 + i, prose(7, 20) + "\n" + prose(8, 20)) for i in range(9)]
     docs = spark.createDataFrame([*lines, *copies, (200, None), (201, "")], "doc_id long, text string")
-    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs, in_place=in_place).collect()}
     assert all("Page" not in out[i] and out[i].count("\n") == 1 for i in range(8))
     assert all(out[i] == t for i, t in copies) and out[200] is None and out[201] == ""
 
