@@ -1,15 +1,18 @@
 """Quality filter by importance resampling with hashed n-gram models.
 
 Two generative models count hashed n-grams: one of target text (documents labelled good), one of the raw
-corpus (all documents). A document's log importance weight is the summed log ratio of the two over its
-n-grams. Documents are then drawn without replacement in proportion to their weights: each gets its log
-weight plus Gumbel noise as key, and those with the largest keys stay. How many stay is not fixed by hand:
-the cut is the key that best separates the labelled good documents from the labelled bad ones.
+corpus (all documents). A document's log importance weight is the mean log ratio of the two over its n-grams, so
+it does not grow with the text's length. Documents are drawn without replacement by Gumbel top-k: each gets its
+log weight plus Gumbel noise as key, and those with the largest keys stay. Weights are scaled so that the typical
+good and bad document lie ``SPREAD`` apart: chance decides on documents of middling weight only.
+
+The share of documents that is drawn may be stated. By default it is the share that weighs more than the weight that
+best separates the labelled good documents from the labelled bad ones.
 
 N-grams are taken over words and over their shapes (letter case, digits, punctuation, repetition of the word
 before), so both unusual wording and unusual writing count.
 
-Defined results for unusual rows: null and empty texts have weight 0; repeated rows draw the same noise and
+Defined results for unusual rows: null and empty texts have weight 0 and are drawn like others; repeated rows draw the same noise and
 share their fate; without good or without bad labels, every document stays.
 """
 
@@ -20,15 +23,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sftloom.llm import words
+from sftloom.sources.storage import job_dir
 from sftloom.sources.tables import read_table
 
 BUCKETS = 1 << 16
 # About this many labelled documents at most, chosen by a hash of their ids, shape the target model and the cut.
 MAX_LABELLED = 50_000
+# Distance of the median good and the median bad labelled document, where the noise has a standard deviation of 1.3.
+SPREAD = 16.0
+# A text of few n-grams says little: its weight is drawn towards 0 as by this many neutral ones.
+NEUTRAL_NGRAMS = 20
+# Weights and keys are counted in steps of a hundredth, up to 200 either way.
+STEPS, MAX_STEP = 100, 20_000
 
 # Letters become a or A, digits 0; a multi-byte character counts as a lower-case letter; the rest stay.
 SHAPE = np.arange(256, dtype=np.uint8)
@@ -38,10 +48,11 @@ SHAPE[65:91], SHAPE[48:58] = ord("A"), ord("0")
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Log ratio of target to raw probability for each bucket of n-grams, and the smallest key that stays."""
+    """Scaled log ratio of target to raw probability for each bucket of n-grams, the smallest key that stays, and the seed of the noise."""
 
     log_ratio: np.ndarray
     cut: float
+    seed: int = 1
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +100,8 @@ def importance_keys(docs: DataFrame, log_ratio: np.ndarray, keep: tuple[str, ...
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "_text"):
             buckets, text_no = _buckets(batch.column("_text"))
-            weights = pa.array(np.bincount(text_no, log_ratio[buckets], batch.num_rows))
+            total, count = np.bincount(text_no, log_ratio[buckets], batch.num_rows), np.bincount(text_no, minlength=batch.num_rows)
+            weights = pa.array(total / (count + NEUTRAL_NGRAMS))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], weights], [*names, "log_weight"])
 
     names = [*keep, "_noise"]
@@ -100,43 +112,60 @@ def importance_keys(docs: DataFrame, log_ratio: np.ndarray, keep: tuple[str, ...
     return weighed.select(*keep, "log_weight", (F.col("log_weight") + F.col("_noise")).alias("key"))
 
 
-def _best_cut(counts: list[tuple[int, int, int]]) -> float:
-    """The key above which most good and fewest bad documents lie, from (key, good, bad) in ascending order."""
-    key, good, bad = (np.array(x, float) for x in zip(*counts))
-    if not good.sum() or not bad.sum():
-        return -np.inf
+def _best_cut(step: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The step above which most good and fewest bad documents lie; ``step`` ascends."""
+    step, good, bad = (x[good + bad > 0] for x in (step, good, bad))
     lost, gone = np.cumsum(good) / good.sum(), np.cumsum(bad) / bad.sum()
     best = int(np.argmax(gone - 2 * lost))  # losing a good document costs twice what a bad one that stays costs
     if gone[best] <= 2 * lost[best]:
         return -np.inf
-    return float(key[best] + 1 + key[min(best + 1, len(key) - 1)]) / 2  # midway to the next labelled key
+    return float(step[best] + 1 + step[min(best + 1, len(step) - 1)]) / 2  # midway to the next labelled one
+
+
+def _counts(rows: DataFrame, value: Column) -> np.ndarray:
+    """Step of ``value``, documents labelled good, labelled bad, and all, ascending; at most ``2 * MAX_STEP + 1`` columns."""
+    step = F.greatest(F.least(F.floor(value * STEPS), F.lit(MAX_STEP)), F.lit(-MAX_STEP)).alias("step")
+    found = rows.groupBy(step).agg(F.count_if("_good").alias("good"), F.count_if(~F.col("_good")).alias("bad"), F.count(F.lit(1)).alias("n"))
+    return found.toPandas().sort_values("step").to_numpy(float).T
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "quality",
-                  max_labelled: int = MAX_LABELLED) -> ImportanceModel:
-    """Models of target and raw text and the cut that the labels support.
+                  max_labelled: int = MAX_LABELLED, share: float | None = None, seed: int = 1) -> ImportanceModel:
+    """Models of target and raw text, and the key above which the stated ``share`` of all documents lies, or that which the labels support.
 
     Raw text is counted over all documents. Labels are sampled down to about ``max_labelled``, so that they go to every
     task and no text moves to meet its label.
     """
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id"))
              .agg((F.min(label) > 0).alias("_good")))
-    share = min(1.0, max_labelled / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    used = min(1.0, max_labelled / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 32)) < int(used * (1 << 32)))
     joined = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(known), "_id", "left")
     target, raw = _count_ngrams(joined.select("_text", F.coalesce("_good", F.lit(False)).alias("_target")))
     if not target.sum():
         return ImportanceModel(np.zeros(BUCKETS), -np.inf)
     log_ratio = np.log((target + 0.5) / (target.sum() + 0.5 * BUCKETS)) - np.log((raw + 0.5) / (raw.sum() + 0.5 * BUCKETS))
-    keys = importance_keys(joined.where("_good is not null").drop("_id"), log_ratio, ("_good",), "_text")
-    whole = F.greatest(F.least(F.floor("key"), F.lit(100_000)), F.lit(-100_000)).alias("at")
-    counts = keys.groupBy(whole).agg(F.count_if("_good"), F.count_if(~F.col("_good"))).orderBy("at").collect()  # bounded by the key's range
-    return ImportanceModel(log_ratio, _best_cut([tuple(r) for r in counts]) if counts else -np.inf)
+    path = f"{job_dir(docs.sparkSession, 'quality')}/weights"
+    importance_keys(joined, log_ratio, ("_good",), "_text", seed).write.parquet(path)  # two numbers a document
+    weighed = docs.sparkSession.read.parquet(path)
+    good, bad = weighed.agg(*(F.percentile_approx(F.when(F.col("_good") == is_good, F.col("log_weight")), 0.5) for is_good in (True, False))).first()
+    if bad is None or good <= bad:
+        return ImportanceModel(log_ratio, -np.inf, seed)
+    scale = SPREAD / (good - bad)
+    weight = F.col("log_weight") * scale
+    if share is None:
+        step, n_good, n_bad, n = _counts(weighed, weight)
+        share = n[step >= _best_cut(step, n_good, n_bad)].sum() / n.sum()
+    step, _, _, n = _counts(weighed, weight + F.col("key") - F.col("log_weight"))
+    from_top = np.cumsum(n[::-1])[::-1]
+    drawn = step[from_top <= round(share * n.sum())]
+    cut = -np.inf if share >= 1 else float(drawn[0]) / STEPS if len(drawn) else np.inf
+    return ImportanceModel(log_ratio * scale, cut, seed)
 
 
 def resample(docs: DataFrame, model: ImportanceModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """Columns ``keep`` of every row, its ``log_weight`` and ``key``, and whether it is ``kept``."""
-    keys = importance_keys(docs, model.log_ratio, keep, text)
+    keys = importance_keys(docs, model.log_ratio, keep, text, model.seed)
     return keys.withColumn("kept", F.col("key") >= F.lit(model.cut))
 
 

@@ -250,6 +250,25 @@ def test_quality_keeps_good_texts(spark):
     assert quality.resample(docs, unlabelled).where("not kept").count() == 0
 
 
+def test_quality_draws_a_stated_share_and_chance_decides_in_the_middle(spark):
+    # Made-up junk fills a growing part of the texts from 300 on; the last is a clean one many times over.
+    def mixed(i, junk, n=60):
+        return " ".join(w.upper() + "!!" if k % 20 < junk else w for k, w in enumerate(prose(i, n).split()))
+
+    rows = [(i, mixed(i, 0 if i % 2 else 20), i % 2) for i in range(300)] + [(i, mixed(i, i % 20), None) for i in range(300, 700)]
+    rows += [(700, mixed(1, 0), None), (701, " ".join([mixed(1, 0)] * 50), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept, weight = [], {}
+    for seed in (1, 2):
+        model = quality.train_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), share=0.5, seed=seed)
+        found = quality.resample(docs, model).collect()
+        kept.append({r.doc_id for r in found if r.kept})
+        weight = {r.doc_id: r.log_weight for r in found}
+    assert all(340 <= len(k) <= 351 for k in kept)
+    assert len(kept[0] ^ kept[1]) >= 20 and not any(i in k for k in kept for i in range(0, 300, 2))
+    assert abs(weight[701] - weight[700]) < 2 < weight[701] - weight[0]
+
+
 def test_fingerprints_follow_edits(spark, docs):
     prints = {r.doc_id: r.fingerprint for r in fingerprints.add_fingerprints(docs.select("doc_id", "text")).collect()}
     assert prints[0] == prints[1] and prints[4] == prints[5] == "0:"
