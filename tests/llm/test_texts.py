@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -227,6 +228,32 @@ def test_licence_templates(spark):
     assert (found[8].n_base, found[8].first_word, found[8].last_word, found[3].first_word) == (2, 1, 4, None)
 
 
+def test_whole_licence_texts_need_all_their_wording(spark):
+    def filled(template, name="Some One", optional=True):
+        template = template if optional else re.sub(r"\[\[3\][^\]]*\]|\[[^\[\]]*\]", "", template)
+        return re.sub(r"\{\d+\}", name, template.replace("[", " ").replace("]", " ")).upper()
+
+    whole = [filled(t, optional=o) for t in (licenses.MIT_TEXT, licenses.BSD_TEXT, licenses.ISC_TEXT) for o in (True, False)]
+    # Made-up terms: the end differs, a condition is added, or the text is cut short.
+    other = [whole[0].replace("OTHER DEALINGS", "SALE"), whole[1].replace("SUBJECT TO", "ONCE AND SUBJECT TO"), whole[2][:-20], whole[4].rsplit(" ", 3)[0]]
+    docs = spark.createDataFrame(list(enumerate(["Foreword. " + t + " Afterword." for t in whole] + other)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(10)] == ["mit", "mit", "bsd", "bsd", "isc", "isc", "", "", "", ""]
+
+
+def test_licence_phrases_equal_a_plain_loop(spark):
+    rng = random.Random(9)
+    parts = ["cc", "by", "general", "public", "license", "all", "rights", "reserved", "CC BY", "General Public License", "All rights reserved", "é"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", ".\n"]) for _ in range(rng.randint(0, 60))) for _ in range(200)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        tokens = re.findall(r"[a-z0-9é]+", text.lower())
+        at = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(tokens)) if tokens[k:k + len(phrase.split())] == phrase.split()]
+        places = [k for k, _ in at]
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == (
+            len(tokens), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in at})))
+
+
 def test_toxicity_learns_words_of_the_labelled_texts(spark):
     # Made-up insults stand in for toxic wording.
     rows = [(i, prose(i, 40) + (" vilewort" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
