@@ -13,6 +13,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LOADED: dict = {}
+CHARS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -56,19 +58,27 @@ def default_tokenizer_spec(name: str = "byte_bpe_50k.json", eos_token: str = "<|
     return replace(spec, eos_id=int(spec.load().token_to_id(eos_token)))
 
 
+def encode_groups(spec: TokenizerSpec, texts, add_eos: bool = False) -> Iterator[list]:
+    """Token ids of the texts in order, a group of neighbours at a time; None stays None.
+
+    The tokenizer keeps over a hundred bytes for each token until its group is done, so a group holds about
+    ``CHARS_AT_ONCE`` characters, or one longer text.
+    """
+    tok = spec.load()
+    end = [spec.eos_id] if add_eos else []
+    begin = held = 0
+    for i, text in enumerate(texts, 1):
+        held += len(text or "") + 1
+        if held < CHARS_AT_ONCE and i < len(texts):
+            continue
+        group, begin, held = texts[begin:i], i, 0
+        encoded = iter(tok.encode_batch([t for t in group if t is not None], add_special_tokens=False))
+        yield [None if t is None else np.array(next(encoded).ids + end, np.int32) for t in group]
+
+
 def encode_texts(spec: TokenizerSpec, texts, add_eos: bool = False) -> list:
     """Token ids of each text with the spec's tokenizer; None stays None."""
-    tok = spec.load()
-    idx = [i for i, t in enumerate(texts) if t is not None]
-    out: list = [None] * len(texts)
-    if idx:
-        encs = tok.encode_batch([texts[i] for i in idx], add_special_tokens=False)
-        for i, e in zip(idx, encs):
-            ids = list(e.ids)
-            if add_eos:
-                ids.append(spec.eos_id)
-            out[i] = ids
-    return out
+    return [None if ids is None else ids.tolist() for group in encode_groups(spec, texts, add_eos) for ids in group]
 
 
 def tokenize(df: DataFrame, text_col: str, spec: TokenizerSpec, add_eos: bool = False,
@@ -78,7 +88,8 @@ def tokenize(df: DataFrame, text_col: str, spec: TokenizerSpec, add_eos: bool =
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
-            yield pd.Series(encode_texts(spec, s.tolist(), add_eos), dtype=object)
+            for group in encode_groups(spec, s.tolist(), add_eos):
+                yield pd.Series(group, dtype=object)
 
     return df.withColumn(out, encode(F.col(text_col))).withColumn("n_tokens", F.size(out).cast("int")).withColumn(
         "n_tokens", F.when(F.col(out).isNotNull(), F.col("n_tokens")))

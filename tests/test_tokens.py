@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import dataclass
 
 import duckdb
 import pyarrow.parquet as pq
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sftloom.functions import arrays as A
+from sftloom.operators import tokenizer
 from sftloom.operators import tokens as T
 from sftloom.operators.inference import generate_answers
-from sftloom.operators.tokenizer import decode_tokens, default_tokenizer_spec, tokenize
+from sftloom.operators.tokenizer import TokenizerSpec, decode_tokens, default_tokenizer_spec, tokenize
 from sftloom.plans import inference as inf
 from sftloom.plans import tokens as tk
 from sftloom.plans import training as tr
@@ -164,6 +166,32 @@ def test_tokenizer_round_trip_and_ids(spark, sf001):
     assert with_eos.input_ids[-1] == spec.eos_id
 
 
+@dataclass(frozen=True)
+class SmallGroups(TokenizerSpec):
+    """A tokenizer that refuses more than a few texts at a time."""
+
+    def load(self):
+        return self
+
+    def encode_batch(self, texts, **options):
+        assert sum(map(len, texts)) < 150
+        return TokenizerSpec.load(self).encode_batch(texts, **options)
+
+
+def rows_in_one_task(spark):
+    """Made-up questions for the test, every ninth null, and their token ids."""
+    df = spark.createDataFrame([(i, f"question {i} " * (i % 4) if i % 9 else None) for i in range(300)], "request_id long, prompt string").coalesce(1)
+    tok = default_tokenizer_spec().load()
+    return df, {r.request_id: None if r.prompt is None else tok.encode(r.prompt, add_special_tokens=False).ids for r in df.collect()}
+
+
+def test_tokens_of_many_groups_stay_with_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer, "CHARS_AT_ONCE", 100)
+    df, want = rows_in_one_task(spark)
+    spec = SmallGroups(**vars(default_tokenizer_spec()))
+    assert {r.request_id: r.input_ids for r in tokenize(df, "prompt", spec).collect()} == want
+
+
 def test_echo_generation_returns_the_prompt(spark):
     spec = default_tokenizer_spec()
     # Made-up questions for the test; one is null and one is empty.
