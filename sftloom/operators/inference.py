@@ -26,7 +26,7 @@ from sftloom.functions import arrays as A
 from sftloom.functions.templates import INST_CLOSE, INST_OPEN, format_prompt
 from sftloom.operators.latest import latest_per_key
 from sftloom.operators.ordering import rank_by_seeded_hash
-from sftloom.operators.tokenizer import TokenizerSpec, decode_ids, encode_texts
+from sftloom.operators.tokenizer import TokenizerSpec, decode_ids, encode_groups, encode_texts
 
 # UDF closures built here carry this module's code, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -141,7 +141,8 @@ def prompt_token_counts(requests: DataFrame, spec: TokenizerSpec, max_length: in
     @F.pandas_udf("int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
-            yield pd.Series([None if x is None else len(x) for x in encode_texts(spec, s.tolist())], dtype="Int32")
+            for group in encode_groups(spec, s.tolist()):
+                yield pd.Series([None if ids is None else len(ids) for ids in group], dtype="Int32")
 
     n = count(F.col("prompt"))
     return requests.withColumn("n_prompt_tokens", n).withColumn(

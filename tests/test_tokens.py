@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sftloom.functions import arrays as A
 from sftloom.operators import tokenizer
 from sftloom.operators import tokens as T
-from sftloom.operators.inference import generate_answers
+from sftloom.operators.inference import generate_answers, prompt_token_counts
 from sftloom.operators.tokenizer import TokenizerSpec, decode_tokens, default_tokenizer_spec, tokenize
 from sftloom.plans import inference as inf
 from sftloom.plans import tokens as tk
@@ -192,6 +192,13 @@ def test_tokens_of_many_groups_stay_with_their_rows(spark, monkeypatch):
     assert {r.request_id: r.input_ids for r in tokenize(df, "prompt", spec).collect()} == want
 
 
+def test_prompts_are_counted_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tokenizer, "CHARS_AT_ONCE", 100)
+    df, want = rows_in_one_task(spark)
+    counted = prompt_token_counts(df, SmallGroups(**vars(default_tokenizer_spec()))).collect()
+    assert {r.request_id: r.n_prompt_tokens for r in counted} == {i: None if ids is None else len(ids) for i, ids in want.items()}
+
+
 def test_echo_generation_returns_the_prompt(spark):
     spec = default_tokenizer_spec()
     # Made-up questions for the test; one is null and one is empty.
