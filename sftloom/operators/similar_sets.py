@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 # The search runs in tasks with this module's code, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-QUERY_BLOCK, SET_BLOCK, WORDS_AT_ONCE = 1024, 4096, 2048
+# Sets in a block that travels to a task, if they have 32 words on average, and in the tiles compared at once there.
+QUERY_BLOCK, SET_BLOCK, QUERY_TILE, SET_TILE = 8192, 32768, 512, 4096
+# Common words compared in one matrix product, and pairs of sets listed at once for the others.
+WORDS_AT_ONCE, PAIRS_AT_ONCE = 2048, 1 << 20
 
 
 def word_set(text: str) -> Column:
@@ -22,42 +26,100 @@ def word_set(text: str) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(plain, F.lit("[a-z0-9]+"), F.lit(0))))
 
 
-def _incidence(words: pa.ChunkedArray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size of each set, and the set and vocabulary place of every word that the vocabulary holds, by place."""
-    words = words.combine_chunks()
-    size = words.value_lengths().to_numpy()
-    flat = words.flatten().to_numpy()
-    place = np.minimum(np.searchsorted(vocabulary, flat), len(vocabulary) - 1)
-    known = vocabulary[place] == flat
-    row, place = np.repeat(np.arange(len(size)), size)[known], place[known]
-    order = np.argsort(place, kind="stable")
-    return size, row[order], place[order]
+@dataclass
+class Tile:
+    """Some sets: their ids and sizes, and for every known word, in order of its place, the rows of the sets that hold it."""
+
+    id: np.ndarray
+    size: np.ndarray
+    row: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+
+    def matrix(self, places: np.ndarray) -> np.ndarray:
+        """1 where a set (row) holds the word of a place (column)."""
+        column = np.full(len(self.start) - 1, -1)
+        column[places] = np.arange(len(places))
+        column = column[self.place]
+        found = np.zeros((len(self.size), len(places)), np.float32)
+        found[self.row[column >= 0], column[column >= 0]] = 1
+        return found
+
+
+def _tiles(sets: pa.Table, vocabulary: np.ndarray, rows: int) -> list[Tile]:
+    tiles = []
+    for begin in range(0, len(sets), rows):
+        part = sets.slice(begin, rows)
+        words = part.column("words").combine_chunks()
+        size, flat = words.value_lengths().to_numpy(), words.flatten().to_numpy()
+        place = np.minimum(np.searchsorted(vocabulary, flat), len(vocabulary) - 1)
+        known = vocabulary[place] == flat
+        row, place = np.repeat(np.arange(len(size)), size)[known], place[known]
+        order = np.argsort(place, kind="stable")
+        start = np.searchsorted(place[order], np.arange(len(vocabulary) + 1))
+        tiles.append(Tile(part.column("id").to_numpy(), size, row[order], place[order], start))
+    return tiles
+
+
+def _common(a: Tile, b: Tile) -> np.ndarray:
+    """How many words each set of ``a`` shares with each of ``b``.
+
+    Words that many sets hold are compared by matrix products; for each of the others the pairs of sets that share it
+    are listed, which are few.
+    """
+    common = np.zeros((len(a.size), len(b.size)), np.float32)
+    in_b = np.diff(b.start)
+    often = np.diff(a.start) * in_b > common.size / 512
+    places = np.flatnonzero(often)
+    for begin in range(0, len(places), WORDS_AT_ONCE):
+        part = places[begin:begin + WORDS_AT_ONCE]
+        common += a.matrix(part) @ b.matrix(part).T
+    rare = np.flatnonzero(~often[a.place] & (in_b[a.place] > 0))
+    row, first, times = a.row[rare], b.start[a.place[rare]], in_b[a.place[rare]]
+    end = np.cumsum(times)
+    cuts = [*np.searchsorted(end, np.arange(0, times.sum(), PAIRS_AT_ONCE)), len(rare)]
+    for part in map(slice, cuts, cuts[1:]):
+        n = times[part]
+        at = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        np.add.at(common.reshape(-1), np.repeat(row[part] * len(b.size), n) + b.row[at], np.float32(1))
+    return common
+
+
+def _best(row: np.ndarray, match: np.ndarray, similarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` most similar matches of each row, ties to the smaller id."""
+    order = np.lexsort((match, -similarity, row))
+    row = row[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[best], match[order][best], similarity[order][best]
 
 
 def _search(queries: pa.Table, sets: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
     if not len(queries) or not len(sets):
         return schema.empty_table()
-    sets = sets.sort_by("id")
     vocabulary = np.unique(queries.column("words").combine_chunks().flatten().to_numpy())
-    (size_q, row_q, place_q), (size_s, row_s, place_s) = (_incidence(t.column("words"), vocabulary) for t in (queries, sets))
-    common = np.zeros((len(size_q), len(size_s)), np.float32)
-    for begin in range(0, len(vocabulary), WORDS_AT_ONCE):
-        held = []
-        for size, row, place in ((size_q, row_q, place_q), (size_s, row_s, place_s)):
-            part = slice(*np.searchsorted(place, [begin, begin + WORDS_AT_ONCE]))
-            matrix = np.zeros((len(size), WORDS_AT_ONCE), np.float32)
-            matrix[row[part], place[part] - begin] = 1
-            held.append(matrix)
-        common += held[0] @ held[1].T
-    either = size_q[:, None] + size_s[None, :] - common.astype(float)
-    similarity = np.where(common == either, 0, common / either)  # an equal set is no example
-    least = np.partition(similarity, -min(k, len(size_s)), axis=1)[:, -min(k, len(size_s))]
-    row, column = np.nonzero((similarity >= least[:, None]) & (similarity > 0))
-    order = np.lexsort((column, -similarity[row, column], row))
-    row, column = row[order], column[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    row, column = row[best], column[best]
-    return pa.table([queries.column("id").to_numpy()[row], sets.column("id").to_numpy()[column], similarity[row, column]], schema=schema)
+    set_tiles, found = _tiles(sets, vocabulary, SET_TILE), []
+    for a in _tiles(queries, vocabulary, QUERY_TILE):
+        least = np.full(len(a.size), np.finfo(np.float32).tiny)  # what a set needs to be among the best so far
+        best = np.empty(0, int), np.empty(0, int), np.empty(0)
+        for b in set_tiles:
+            common = _common(a, b)
+            # Rounding keeps the order of similarities, so the exact ones are needed only for what passes.
+            rough = np.add.outer(a.size.astype(np.float32), b.size.astype(np.float32))
+            rough -= common
+            np.divide(common, rough, out=rough)
+            rough[rough == 1] = 0  # an equal set is no example
+            width = len(b.size) // (8 * k)
+            if width:
+                peaks = rough[:, :8 * k * width].reshape(len(a.size), 8 * k, width).max(axis=2)
+                least = np.maximum(least, np.partition(peaks, -k, axis=1)[:, -k])
+            row, column = np.divmod(np.flatnonzero(rough >= least[:, None]), len(b.size))
+            shared = common[row, column].astype(float)
+            new = row, b.id[column], shared / (a.size[row] + b.size[column] - shared)
+            best = _best(*map(np.concatenate, zip(best, new)), k)
+            full = np.flatnonzero(np.arange(len(best[0])) - np.searchsorted(best[0], best[0]) == k - 1)
+            least[best[0][full]] = best[2][full]
+        found.append((a.id[best[0]], *best[1:]))
+    return pa.table([np.concatenate(c) for c in zip(*found)], schema=schema)
 
 
 def most_similar_sets(queries: DataFrame, sets: DataFrame, k: int) -> DataFrame:
@@ -68,7 +130,13 @@ def most_similar_sets(queries: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """
     hashed = F.transform("words", lambda w: F.xxhash64(w)).alias("words")
     queries, sets = (t.where(F.size("words") > 0).select("id", hashed) for t in (queries, sets))
-    query_blocks, set_blocks = (-(-t.count() // size) or 1 for t, size in ((queries, QUERY_BLOCK), (sets, SET_BLOCK)))
+
+    def blocks(t: DataFrame, size: int) -> int:
+        n, words = t.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+        return max(1, -(-n // size), -(-words // (32 * size)))
+
+    query_blocks, set_blocks = blocks(queries, QUERY_BLOCK), blocks(sets, SET_BLOCK)
+    tasks = min(4 * query_blocks * set_blocks, 2000)  # few tasks get two pairs of blocks
 
     def own(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n))
@@ -77,8 +145,8 @@ def most_similar_sets(queries: DataFrame, sets: DataFrame, k: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     schema = pa.schema([("id", pa.int64()), ("match", pa.int64()), ("similarity", pa.float64())])
-    left = queries.withColumn("q", own(query_blocks)).withColumn("s", each(set_blocks)).groupBy("q", "s")
-    right = sets.withColumn("s", own(set_blocks)).withColumn("q", each(query_blocks)).groupBy("q", "s")
+    left = queries.withColumn("q", own(query_blocks)).withColumn("s", each(set_blocks)).repartition(tasks, "q", "s").groupBy("q", "s")
+    right = sets.withColumn("s", own(set_blocks)).withColumn("q", each(query_blocks)).repartition(tasks, "q", "s").groupBy("q", "s")
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
         return _search(a, b, k, schema)

@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sftloom.operators import similar_sets
@@ -27,3 +29,22 @@ def test_prompts_show_the_most_similar_examples(spark, data_root, monkeypatch, w
         scored = sorted((-len(w & words[i]) / len(w | words[i]), j) for w, j in first.items() if w & words[i] and w != words[i])[:3]
         assert got[i].example_ids == [j for _, j in scored] and got[i].similarities == [-s for s, _ in scored]
         assert got[i].prompt == "".join(train[j] + "\n" for _, j in scored) + prompt
+
+
+def test_only_common_words_are_compared_for_all_pairs(monkeypatch):
+    for name, size in ("QUERY_TILE", 64), ("SET_TILE", 200), ("WORDS_AT_ONCE", 7), ("PAIRS_AT_ONCE", 50):
+        monkeypatch.setattr(similar_sets, name, size)
+    rng, compared, matrix = np.random.default_rng(3), set(), similar_sets.Tile.matrix
+    monkeypatch.setattr(similar_sets.Tile, "matrix", lambda tile, places: compared.update(places.tolist()) or matrix(tile, places))
+    # Made-up sets for the test: 20 words that many sets hold and 5,000 that few do; some sets are equal.
+    sets = [sorted({*rng.integers(0, 20, 4).tolist(), *rng.integers(20, 5020, i % 7).tolist()}) for i in range(700)]
+    sets[300:320] = sets[:20]
+    table = pa.table([pa.array(range(700)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "words"])
+    schema = pa.schema([("id", pa.int64()), ("match", pa.int64()), ("similarity", pa.float64())])
+    got = similar_sets._search(table.slice(0, 150), table.slice(150), 3, schema).to_pylist()
+    want = []
+    for i in range(150):
+        a = set(sets[i])
+        scored = sorted((-len(a & set(b)) / len(a | set(b)), j) for j, b in enumerate(sets[150:], 150) if a & set(b) and a != set(b))[:3]
+        want += [{"id": i, "match": j, "similarity": -s} for s, j in scored]
+    assert got == want and 0 < len(compared) < 100
