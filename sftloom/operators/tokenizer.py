@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,9 @@ class TokenizerSpec:
     pad_id: int | None = None
 
     def load(self):
+        if TaskContext.get():
+            # A task has one core. A thread for each core of the machine would keep memory of its own, more with every text.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tok = _LOADED.get(self.path)
         if tok is None:
             from tokenizers import Tokenizer

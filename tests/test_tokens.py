@@ -1,10 +1,12 @@
 """Token operators on small arrays built here, and brute-force checks of the token queries."""
 
 import math
+import time
 from collections import Counter
 from dataclasses import dataclass
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -199,6 +201,21 @@ def test_prompts_are_counted_in_groups_of_bounded_size(spark, monkeypatch):
     assert {r.request_id: r.n_prompt_tokens for r in counted} == {i: None if ids is None else len(ids) for i, ids in want.items()}
 
 
+def test_a_task_encodes_and_decodes_in_its_own_thread(spark):
+    spec = default_tokenizer_spec()
+
+    def shares(batches):
+        for _ in batches:
+            spec.load()
+            whole, own = time.process_time(), time.thread_time()
+            # Made-up questions for the test.
+            for i in range(40):
+                tokenizer.decode_ids(spec, tokenizer.encode_texts(spec, [f"question{i}x{j} " * 20 for j in range(100)]))
+            yield pd.DataFrame({"share": [(time.thread_time() - own) / (time.process_time() - whole)]})
+
+    assert spark.range(1, numPartitions=1).mapInPandas(shares, "share double").first().share > 0.9
+
+
 def test_echo_generation_returns_the_prompt(spark):
     spec = default_tokenizer_spec()
     # Made-up questions for the test; one is null and one is empty.
